@@ -198,6 +198,13 @@ def geo_repair(spark, tables_dir):
     return repaired_train(spark, tables_dir).select(*GEO_SHOWN)
 
 
+def geo_repair_forest(spark, tables_dir):
+    """Writes the forest-repaired training table; shows the geography of each session."""
+    repaired = geo.repair_country_forest(staged_clean(spark, tables_dir))
+    stored = checkpoint_table(repaired, job_path(spark, "geo_repair_forest", "visit_log"))
+    return stored.select(*GEO_SHOWN)
+
+
 def geo_conflicts(spark, tables_dir):
     """Sessions whose recorded country the repair changed."""
     return geo.conflicts(repaired_train(spark, tables_dir)).select(*GEO_SHOWN)
