@@ -193,3 +193,14 @@ def test_visitor_roll_ups(spark):
     df = spark.createDataFrame([("u", math.log(2)), ("u", math.log(3))], "fullVisitorId string, p double")
     assert round(metrics.visitor_predictions(df, "p").first()[1], 6) == 1.386294
     assert round(metrics.visitor_predictions_logsum(df, "p").first()[1], 6) == 1.026672
+
+
+def test_visitor_day_sequence_positions(spark):
+    rows = [("u", 1, 10, 20170101), ("u", 2, 5, 20170101), ("u", 2, 5, 20170101), ("u", 3, 7, 20170102),
+            ("w", 1, 1, 20170101)]
+    df = spark.createDataFrame(rows, "fullVisitorId string, visitId bigint, visitStartTime bigint, date int")
+    out = sorted(gf.visitor_day_sequence(df).collect(),
+                 key=lambda r: (r.fullVisitorId, r.date, r.user_cumcnt_per_day))
+    got = [(r.fullVisitorId, r.visitStartTime, r.user_cumcnt_per_day, r.user_sum_per_day) for r in out]
+    assert got == [("u", 5, 1, 3), ("u", 5, 2, 3), ("u", 10, 3, 3), ("u", 7, 1, 1), ("w", 1, 1, 1)]
+    assert out[0].user_cumcnt_sum_ratio_per_day == 1 / 3

@@ -11,11 +11,12 @@ matches nothing, so its rows get null statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.calendar import calendar_parts, epoch_timestamp
 from visitlens.functions.columns import cross, log1p_filled, ratio
+from visitlens.operators.indexing import with_row_index
 from visitlens.schema import HITS, PAGEVIEWS, VISITOR_ID
 
 ID_COLUMNS = ("fullVisitorId", "visitId", "visitStartTime")
@@ -197,15 +198,19 @@ def session_features(clean: DataFrame, visitor: str = VISITOR_ID) -> DataFrame:
 def visitor_day_sequence(raw: DataFrame, visitor: str = VISITOR_ID, day: str = "date") -> DataFrame:
     """1-based session number within (visitor, day), the day's total, and their ratio.
 
-    The window is partitioned by visitor and day, so one task holds at most
-    one visitor's sessions of one day.
+    Positions come from a distributed row index over (visitor, day, start,
+    session id): a session's number is its global position minus its
+    group's first position. Group starts and sizes are a partial aggregate
+    per (visitor, day), so even a visitor with a huge number of sessions on
+    one day is never gathered into a single task.
     """
-    group = Window.partitionBy(visitor, day)
-    pos = F.row_number().over(group.orderBy("visitStartTime", "visitId")).cast("bigint")
-    total = F.count(F.lit(1)).over(group).cast("bigint")
-    return raw.select(
-        *ID_COLUMNS, day,
-        pos.alias("user_cumcnt_per_day"),
-        total.alias("user_sum_per_day"),
-    ).withColumn("user_cumcnt_sum_ratio_per_day",
-                 F.col("user_cumcnt_per_day") / F.col("user_sum_per_day"))
+    order = [visitor, day, "visitStartTime", "visitId"]
+    indexed = with_row_index(raw.select(*ID_COLUMNS, day), order, name="__pos")
+    groups = indexed.groupBy(visitor, day).agg(
+        F.min("__pos").alias("__start"), F.count(F.lit(1)).cast("bigint").alias("user_sum_per_day"))
+    return (indexed.join(groups, [visitor, day])
+            .withColumn("user_cumcnt_per_day", (F.col("__pos") - F.col("__start") + 1).cast("bigint"))
+            .withColumn("user_cumcnt_sum_ratio_per_day",
+                        F.col("user_cumcnt_per_day") / F.col("user_sum_per_day"))
+            .select(*ID_COLUMNS, day, "user_cumcnt_per_day", "user_sum_per_day",
+                    "user_cumcnt_sum_ratio_per_day"))

@@ -180,20 +180,20 @@ def row_limit(spark, tables_dir, n: int = ROW_LIMIT):
 def prepare_tables(spark, tables_dir, out_dir: str | None = None):
     """Clean both labelled exports, drop training's constant columns, store both.
 
-    Returns the stored tables stacked with a leading dataset column. A rerun
-    replaces both stored tables.
+    Each export is parsed once: the cleaned table is staged, the constant
+    list is found on the staged training copy (a columnar scan), and the
+    final tables are written from the staged copies. Returns the stored
+    tables stacked with a leading dataset column. A rerun replaces them.
     """
     configure(spark)
     out_dir = out_dir or job_path(spark, "prepare_tables")
-    train = clean(spark, tables_dir, TRAIN)
+    train = checkpoint_table(clean(spark, tables_dir, TRAIN), f"{out_dir}/staged/train")
+    test = checkpoint_table(clean(spark, tables_dir, TEST), f"{out_dir}/staged/test")
     constants = profiling.constant_columns(train)
-    train = cleaning.drop_listed(train, constants)
-    test = cleaning.drop_listed(clean(spark, tables_dir, TEST), constants)
-    write_table(train, f"{out_dir}/train")
-    write_table(test, f"{out_dir}/test")
+    write_table(cleaning.drop_listed(train, constants), f"{out_dir}/train")
+    write_table(cleaning.drop_listed(test, constants), f"{out_dir}/test")
     stored_train = read_table(spark, f"{out_dir}/train")
     stored_test = read_table(spark, f"{out_dir}/test")
     return (stored_train.select(F.lit("train").alias("dataset"), "*")
             .unionByName(stored_test.select(F.lit("test").alias("dataset"), "*"),
                          allowMissingColumns=True))
-

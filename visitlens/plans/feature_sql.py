@@ -145,4 +145,11 @@ SELECT column_name, 'N/A', CAST(count(*) AS INTEGER) FROM coded GROUP BY column_
 CHECKED = ("epoch_to_timestamp", "calendar_parts", "category_crosses", "log_transform",
            "calendar_unique_visitors", "domain_stats", "day_stats", "region_stats", "country_stats",
            "visitor_stats", "ratio_to_global_mean", "ratio_to_region_mean", "geo_repair", "geo_conflicts",
-           "geo_uncertain", "time_slices", "time_holdout", "category_codes")
+           "geo_uncertain", "time_slices", "time_holdout", "category_codes", "visitor_day_sequence")
+
+VISITOR_DAY_SEQUENCE_SQL = f"""SELECT {_IDS}, date,
+  row_number() OVER (PARTITION BY fullVisitorId, date ORDER BY visitStartTime, visitId) AS user_cumcnt_per_day,
+  count(*) OVER (PARTITION BY fullVisitorId, date) AS user_sum_per_day,
+  row_number() OVER (PARTITION BY fullVisitorId, date ORDER BY visitStartTime, visitId)
+    / count(*) OVER (PARTITION BY fullVisitorId, date) AS user_cumcnt_sum_ratio_per_day
+FROM visit_log"""
