@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from visitlens.operators.indexing import with_row_index
-from visitlens.operators.joins import checked_broadcast
+from visitlens.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 
 NULL_TEXT = "nan"
 MISSING_LEVEL = "N/A"
@@ -69,17 +70,31 @@ def label_dictionary(tables: Sequence[DataFrame], columns: Sequence[str]) -> Dat
     return dense_codes(distinct, ["value"]).select("column_name", "value", "code")
 
 
+def _lookup_sizes(dictionary: DataFrame) -> dict[str, int]:
+    """Entries per column of a dictionary (one row per column reaches the driver)."""
+    return {r[0]: r[1] for r in dictionary.groupBy("column_name").count().collect()}
+
+
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
-                     missing_code: int | None = None, text=as_text) -> DataFrame:
-    """Replace each listed column by its code; unmatched values get ``missing_code``."""
+                     missing_code: int | None = None, text=as_text,
+                     max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Replace each listed column by its code; unmatched values get ``missing_code``.
+
+    The dictionary is persisted and its per-column sizes measured in one
+    job; a column's lookup is broadcast when its vocabulary is within the
+    limit, and joined by a shuffle otherwise.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
+    dictionary = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = _lookup_sizes(dictionary)
     out = df
     for c in columns:
         if c not in types:
             continue
         lookup = dictionary.filter(F.col("column_name") == c).select(
             F.col("value").alias("__v"), F.col("code").alias("__code"))
-        lookup = checked_broadcast(lookup)
+        if sizes.get(c, 0) <= max_broadcast_rows:
+            lookup = F.broadcast(lookup)
         code = F.col("__code") if missing_code is None else F.coalesce(F.col("__code"), F.lit(missing_code))
         out = (out.withColumn("__v", text(c, types[c]))
                .join(lookup, "__v", "left")
