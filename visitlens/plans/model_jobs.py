@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,20 @@ FOLDS = 10
 CV_PARAMS = BoostParams()
 
 
+def _code_version() -> str:
+    """Hash of this package's source, so stored matrices and models of other code are never reused."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+_CODE_VERSION = _code_version()
+
+
 def _key(*parts) -> str:
-    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:12]
+    return hashlib.sha1("|".join(map(str, (_CODE_VERSION, *parts))).encode()).hexdigest()[:12]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
