@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -47,12 +47,26 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ])).alias("s")).select("s.column_name", "s.value")
 
 
-def dense_codes(pairs: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def _lookup_sizes(dictionary: DataFrame) -> dict[str, int]:
+    """Entries per column of a dictionary (one row per column reaches the driver)."""
+    return {r[0]: r[1] for r in dictionary.groupBy("column_name").count().collect()}
+
+
+def dense_codes(pairs: DataFrame, order: Sequence[str | Column],
+                max_window_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Number the rows of each column_name 0..n-1 in ``order`` (within column).
 
-    A global position over (column_name, order...) minus the column's first
-    position; the per-column minimum is one row per column.
+    The pairs are persisted and counted per column first. When every
+    column's vocabulary is within ``max_window_rows``, a window per column
+    ranks it (one task per column, of measured size). Beyond that, a global
+    distributed position over (column_name, order...) minus the column's
+    first position is used, so no vocabulary has to fit in one task.
     """
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = _lookup_sizes(pairs)
+    if sizes and max(sizes.values()) <= max_window_rows:
+        w = Window.partitionBy("column_name").orderBy(*order)
+        return pairs.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
     indexed = with_row_index(pairs, ["column_name", *order], name="__pos")
     starts = indexed.groupBy("column_name").agg(F.min("__pos").alias("__start"))
     return (indexed.join(F.broadcast(starts), "column_name")
@@ -70,11 +84,6 @@ def label_dictionary(tables: Sequence[DataFrame], columns: Sequence[str]) -> Dat
     return dense_codes(distinct, ["value"]).select("column_name", "value", "code")
 
 
-def _lookup_sizes(dictionary: DataFrame) -> dict[str, int]:
-    """Entries per column of a dictionary (one row per column reaches the driver)."""
-    return {r[0]: r[1] for r in dictionary.groupBy("column_name").count().collect()}
-
-
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
                      missing_code: int | None = None, text=as_text,
                      max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -9,16 +9,31 @@ from visitlens.operators import cleaning, profiling, visitors
 from visitlens.operators.profiling import compact_day
 from visitlens.session import configure, job_path
 from visitlens.sources.exports import TEST, TRAIN, UNLABELED, read_export
-from visitlens.sources.json_flatten import flatten_sessions
+from visitlens.sources.json_flatten import discovered_leaves, flatten_sessions
 from visitlens.sources.store import checkpoint_table, read_table, write_table
 
 
+# JSON layouts found per set of export files. Export files are written once
+# and never changed in place, so the same files always hold the same keys.
+_LAYOUTS: dict[tuple[str, ...], dict] = {}
+
+
+def export_layout(raw: DataFrame) -> dict:
+    """The flattened leaves of an export, discovered once per set of files."""
+    key = tuple(sorted(raw.inputFiles()))
+    if key not in _LAYOUTS:
+        _LAYOUTS[key] = discovered_leaves(raw)
+    return _LAYOUTS[key]
+
+
 def flat(spark: SparkSession, tables_dir: str, name: str = TRAIN) -> DataFrame:
-    return flatten_sessions(read_export(spark, tables_dir, name))
+    raw = read_export(spark, tables_dir, name)
+    return flatten_sessions(raw, records=export_layout(raw))
 
 
 def clean(spark: SparkSession, tables_dir: str, name: str = TRAIN) -> DataFrame:
-    return cleaning.clean_sessions(read_export(spark, tables_dir, name))
+    raw = read_export(spark, tables_dir, name)
+    return cleaning.clean_sessions(raw, records=export_layout(raw))
 
 
 def staged_clean(spark: SparkSession, tables_dir: str, name: str = TRAIN) -> DataFrame:

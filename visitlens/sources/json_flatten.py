@@ -46,6 +46,11 @@ def discover_records(df: DataFrame, parents: Iterable[str] = JSON_COLUMNS) -> di
     return out
 
 
+def discovered_leaves(df: DataFrame, parents: Iterable[str] = JSON_COLUMNS) -> dict[str, list[Leaf]]:
+    """Flattened leaves of every record column, as found in the data."""
+    return {p: leaves_of(p, s) for p, s in discover_records(df, parents).items()}
+
+
 def _order_keys(parent: str, names: list[str], documented) -> list[str]:
     known = [k if isinstance(k, str) else k[0] for k in documented]
     first = [k for k in known if k in names]
