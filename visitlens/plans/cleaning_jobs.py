@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from visitlens.operators import cleaning, profiling, visitors
 from visitlens.operators.profiling import compact_day
+from visitlens.plans import stages
+from visitlens.plans.stages import stage_key
 from visitlens.session import configure, job_path
 from visitlens.sources.exports import TEST, TRAIN, UNLABELED, read_export
 from visitlens.sources.json_flatten import discovered_leaves, flatten_sessions
-from visitlens.sources.store import checkpoint_table, read_table, write_table
+from visitlens.sources.store import read_table, write_table
 
 
 # JSON layouts found per set of export files. Export files are written once
@@ -38,8 +40,10 @@ def clean(spark: SparkSession, tables_dir: str, name: str = TRAIN) -> DataFrame:
 
 def staged_clean(spark: SparkSession, tables_dir: str, name: str = TRAIN) -> DataFrame:
     """Cleaned export stored once in the shared folder, so the several passes
-    of a feature job read pruned Parquet instead of re-parsing JSON."""
-    return checkpoint_table(clean(spark, tables_dir, name), job_path(spark, "staged", f"clean_{name}"))
+    of feature jobs read pruned Parquet instead of re-parsing JSON."""
+    raw = read_export(spark, tables_dir, name)
+    key = stage_key(*sorted(raw.inputFiles()))
+    return stages.stored(spark, f"clean_{name}", key, lambda: clean(spark, tables_dir, name))
 
 
 def json_flatten(spark, tables_dir):
@@ -202,8 +206,8 @@ def prepare_tables(spark, tables_dir, out_dir: str | None = None):
     """
     configure(spark)
     out_dir = out_dir or job_path(spark, "prepare_tables")
-    train = checkpoint_table(clean(spark, tables_dir, TRAIN), f"{out_dir}/staged/train")
-    test = checkpoint_table(clean(spark, tables_dir, TEST), f"{out_dir}/staged/test")
+    train = staged_clean(spark, tables_dir, TRAIN)
+    test = staged_clean(spark, tables_dir, TEST)
     constants = profiling.constant_columns(train)
     write_table(cleaning.drop_listed(train, constants), f"{out_dir}/train")
     write_table(cleaning.drop_listed(test, constants), f"{out_dir}/test")

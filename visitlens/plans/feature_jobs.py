@@ -10,7 +10,9 @@ from visitlens.functions.calendar import epoch_timestamp
 from visitlens.functions.columns import log1p_filled
 from visitlens.operators import encoding, geo, group_features as gf, profiling, splits
 from visitlens.operators.cleaning import drop_listed
+from visitlens.plans import stages
 from visitlens.plans.cleaning_jobs import clean, staged_clean
+from visitlens.plans.stages import stage_key
 from visitlens.schema import GEO_COLUMNS, NON_FEATURE_COLUMNS
 from visitlens.session import job_path
 from visitlens.sources.exports import TEST, TRAIN, read_export
@@ -104,8 +106,10 @@ def visitor_day_sequence(spark, tables_dir):
 
 def full_features(spark, tables_dir, name=TRAIN) -> DataFrame:
     """The full session feature table of an export, stored in the shared folder."""
-    table = gf.session_features(staged_clean(spark, tables_dir, name))
-    return checkpoint_table(table, job_path(spark, "session_features", name))
+    raw = read_export(spark, tables_dir, name)
+    key = stage_key(*sorted(raw.inputFiles()))
+    return stages.stored(spark, f"session_features_{name}", key,
+                         lambda: gf.session_features(staged_clean(spark, tables_dir, name)))
 
 
 def session_features(spark, tables_dir):

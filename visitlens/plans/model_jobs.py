@@ -7,9 +7,7 @@ up the same fold models reuse them instead of fitting again.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +21,7 @@ from visitlens.operators import encoding, profiling, splits
 from visitlens.operators.cleaning import drop_listed
 from visitlens.plans import feature_jobs
 from visitlens.plans.cleaning_jobs import flat, staged_clean
+from visitlens.plans.stages import stage_key
 from visitlens.schema import VISITOR_ID
 from visitlens.session import configure, job_path
 from visitlens.sources.exports import TRAIN, UNLABELED
@@ -34,20 +33,8 @@ FOLDS = 10
 CV_PARAMS = BoostParams()
 
 
-def _code_version() -> str:
-    """Hash of this package's source, so stored matrices and models of other code are never reused."""
-    root = Path(__file__).resolve().parents[1]
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-_CODE_VERSION = _code_version()
-
-
 def _key(*parts) -> str:
-    return hashlib.sha1("|".join(map(str, (_CODE_VERSION, *parts))).encode()).hexdigest()[:12]
+    return stage_key(*parts)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

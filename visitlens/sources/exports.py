@@ -19,10 +19,17 @@ def read_export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     Declaring the schema keeps the visitor id as text and makes a file with
     other column types fail at read time instead of being silently coerced.
+    An export with fewer file splits than the cluster has cores is spread
+    over all cores, since parsing its JSON dominates every job; a large
+    export keeps its splits and is never shuffled for this.
     """
     configure(spark)
     reader = spark.read
     schema = _LAYOUTS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
