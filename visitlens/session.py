@@ -27,19 +27,23 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Private folders of sessions that name no shared folder, by application.
+_PRIVATE_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for stored tables and lineage cuts.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session has none (a local or test session) is a fresh
-    private folder made and registered, so later calls agree on it.
+    Only when the session names none (a local or test session) is a private
+    folder made, once per application, so later calls agree on it.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="visitlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
+        root = _PRIVATE_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="visitlens-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "lineage"))
     return root
 
 
