@@ -8,6 +8,7 @@ up the same fold models reuse them instead of fitting again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -162,9 +163,14 @@ def revenue_cv_job(spark, tables_dir, out_dir: str | None = None):
     """
     configure(spark)
     out_dir = out_dir or job_path(spark, "revenue_cv")
+    matrices(spark, tables_dir)
+    variants = ("usergroup", "kfolds")
+    # Both variants' fold models are fitted at once; each fit is many small jobs.
+    with ThreadPoolExecutor(max_workers=len(variants)) as pool:
+        fitted = dict(zip(variants, pool.map(lambda v: cv_models(spark, tables_dir, v), variants)))
     results = None
-    for variant in ("usergroup", "kfolds"):
-        mats, feats, data, models, best = cv_models(spark, tables_dir, variant)
+    for variant in variants:
+        mats, feats, data, models, best = fitted[variant]
         oof = out_of_fold(data, models)
         write_table(fold_scores(oof, best), f"{out_dir}/{variant}/fold_scores")
         write_table(oof.agg(F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("oof_rmse")),
