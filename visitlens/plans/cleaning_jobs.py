@@ -62,9 +62,14 @@ def fill_defaults(spark, tables_dir):
 
 
 def cast_columns(spark, tables_dir):
-    """Filled sessions with numeric counters (bad numbers fail the job)."""
+    """Filled sessions with numeric counters (bad numbers fail the job).
+
+    The one-off campaign code, which the cleaned table drops, is shown last.
+    """
     filled = cleaning.fill_defaults(cleaning.null_sentinels(flat(spark, tables_dir)))
-    return cleaning.cast_columns(filled)
+    cast = cleaning.cast_columns(filled)
+    last = [c for c in ("trafficSource_campaignCode",) if c in cast.columns]
+    return cast.select(*[c for c in cast.columns if c not in last], *last)
 
 
 def drop_columns(spark, tables_dir):
