@@ -18,6 +18,15 @@ CASES = [
     (cleaning_jobs.revenue_curve, session_sql.REVENUE_CURVE_SQL),
     (cleaning_jobs.parse_compact_date, session_sql.PARSE_COMPACT_DATE_SQL),
     (cleaning_jobs.clean_sessions, session_sql.CLEAN_SESSIONS_SQL),
+    (cleaning_jobs.json_flatten, session_sql.JSON_FLATTEN_SQL),
+    (cleaning_jobs.null_sentinels, session_sql.NULL_SENTINELS_SQL),
+    (cleaning_jobs.drop_columns, session_sql.DROP_COLUMNS_SQL),
+    (cleaning_jobs.union_by_name, session_sql.UNION_BY_NAME_SQL),
+    (cleaning_jobs.align_columns, session_sql.ALIGN_COLUMNS_SQL),
+    (cleaning_jobs.missing_values, session_sql.MISSING_VALUES_SQL),
+    (cleaning_jobs.schema_difference, session_sql.SCHEMA_DIFFERENCE_SQL),
+    (cleaning_jobs.row_limit, session_sql.ROW_LIMIT_SQL),
+    (feature_jobs.sequential_kfold, session_sql.SEQUENTIAL_KFOLD_SQL),
     *[(getattr(feature_jobs, n), getattr(feature_sql, n.upper() + "_SQL")) for n in feature_sql.CHECKED],
 ]
 

@@ -65,6 +65,28 @@ def _clean_select(top, layout_filter=None) -> str:
 
 
 
+_OLD_LAYOUT_ABSENT = {"totals_sessionQualityDim", "totals_transactions", "totals_transactionRevenue",
+                      "totals_totalTransactionRevenue", "trafficSource_campaignCode"}
+
+
+def _old_layout(name: str) -> bool:
+    return name not in _OLD_LAYOUT_ABSENT
+
+
+def _nulled_select(top, layout_filter=None) -> str:
+    cols = []
+    for c in top:
+        cols.append(f"CASE WHEN {c} IN ({_SENTINELS}) THEN NULL ELSE {c} END AS {c}" if c in _TEXT_TOP else c)
+    for p in _PARENTS:
+        for name, path, is_bool in flattened_layout(p):
+            if layout_filter and not layout_filter(name):
+                continue
+            raw = _leaf(p, path, is_bool)
+            cols.append(f"{raw} AS {name}" if is_bool else
+                        f"CASE WHEN {raw} IN ({_SENTINELS}) THEN NULL ELSE {raw} END AS {name}")
+    return ",\n  ".join(cols)
+
+
 FLAT_TRAIN_CTE = f"flat AS (SELECT\n  {_flat_select(_TOP_NEW)}\nFROM visit_log)"
 CLEAN_TRAIN_CTE = f"clean AS (SELECT\n  {_clean_select(_TOP_NEW)}\nFROM visit_log)"
 CLEAN_TEST_CTE = f"clean_test AS (SELECT\n  {_clean_select(_TOP_NEW)}\nFROM visit_log_test)"
@@ -148,3 +170,75 @@ PARSE_COMPACT_DATE_SQL = """SELECT fullVisitorId, visitId, visitStartTime, date,
 CLEAN_SESSIONS_SQL = f"""WITH {CLEAN_TRAIN_CTE}
 SELECT * FROM clean"""
 
+
+JSON_FLATTEN_SQL = f"""WITH {FLAT_TRAIN_CTE}
+SELECT * FROM flat"""
+
+NULL_SENTINELS_SQL = f"""SELECT
+  {_nulled_select(_TOP_NEW)}
+FROM visit_log"""
+
+DROP_COLUMNS_SQL = f"""SELECT
+  {_flat_select([c for c in _TOP_OLD if c != "sessionId"], _old_layout)}
+FROM visit_log_unlabeled"""
+
+CLEAN_UNLABELED_CTE = f"clean_unlabeled AS (SELECT\n  {_clean_select(_TOP_OLD, _old_layout)}\nFROM visit_log_unlabeled)"
+
+_TRAIN_CLEAN_COLUMNS = [*_TOP_NEW] + [n for p in _PARENTS for n, _, _ in flattened_layout(p)
+                                      if n != "trafficSource_campaignCode"]
+_SHARED = [c for c in _TRAIN_CLEAN_COLUMNS if c != "customDimensions" and _old_layout(c)]
+
+# Types of the cleaned training columns the older layout lacks.
+_TRAIN_ONLY_TYPES = {
+    "customDimensions": "VARCHAR",
+    "totals_sessionQualityDim": "VARCHAR",
+    "totals_transactions": "BIGINT",
+    "totals_transactionRevenue": "DOUBLE",
+    "totals_totalTransactionRevenue": "VARCHAR",
+}
+_UNLABELED_AS_TRAIN = ", ".join(
+    c if c in _SHARED else f"CAST(NULL AS {_TRAIN_ONLY_TYPES[c]}) AS {c}" for c in _TRAIN_CLEAN_COLUMNS)
+
+UNION_BY_NAME_SQL = f"""WITH {CLEAN_TRAIN_CTE}, {CLEAN_UNLABELED_CTE}
+SELECT *, CAST(NULL AS VARCHAR) AS sessionId FROM clean
+UNION ALL
+SELECT {_UNLABELED_AS_TRAIN}, sessionId
+FROM clean_unlabeled"""
+
+ALIGN_COLUMNS_SQL = f"""WITH {CLEAN_TRAIN_CTE}, {CLEAN_UNLABELED_CTE}
+SELECT 'train' AS dataset, {", ".join(_SHARED)} FROM clean
+UNION ALL
+SELECT 'test', {", ".join(_SHARED)} FROM clean_unlabeled"""
+
+SEQUENTIAL_KFOLD_SQL = """WITH o AS (
+  SELECT fullVisitorId, visitId, visitStartTime,
+         row_number() OVER (ORDER BY visitStartTime, fullVisitorId, visitId) - 1 AS pos,
+         count(*) OVER () AS n FROM visit_log),
+s AS (SELECT *, n // 10 AS q, n % 10 AS r FROM o)
+SELECT fullVisitorId, visitId, visitStartTime,
+       CAST(CASE WHEN pos < r * (q + 1) THEN pos // (q + 1)
+                 ELSE r + (pos - r * (q + 1)) // greatest(q, 1) END AS INTEGER) AS fold
+FROM s"""
+
+_FLAT_NAMES = [*_TOP_NEW] + [n for p in _PARENTS for n, _, _ in flattened_layout(p)]
+_MISSING_UNION = "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS missing_count FROM nulled" for c in _FLAT_NAMES)
+
+MISSING_VALUES_SQL = f"""WITH nulled AS (SELECT
+  {_nulled_select(_TOP_NEW)}
+FROM visit_log),
+m AS ({_MISSING_UNION})
+SELECT column_name, missing_count,
+       round_even(missing_count * 100.0 / (SELECT count(*) FROM visit_log), 1) AS missing_percent
+FROM m WHERE missing_count > 0"""
+
+_ONLY_TRAIN = ["customDimensions", "totals_sessionQualityDim", "totals_transactions", "totals_transactionRevenue",
+               "totals_totalTransactionRevenue", "trafficSource_campaignCode"]
+
+SCHEMA_DIFFERENCE_SQL = f"""WITH {FLAT_TRAIN_CTE}
+""" + "\nUNION ALL ".join(f"SELECT '{c}' AS column_name, count({c}) AS filled_rows FROM flat" for c in _ONLY_TRAIN)
+
+ROW_LIMIT_SQL = """SELECT * FROM visit_log
+ORDER BY visitStartTime, fullVisitorId, visitId, date, channelGrouping, socialEngagementType, visitNumber,
+         device, geoNetwork, totals, trafficSource, hits, customDimensions
+LIMIT 5000"""
