@@ -64,9 +64,12 @@ def unique_visitors_by_part(df: DataFrame, parts=UNIQUE_VISITOR_PARTS,
 
 
 def add_unique_visitor_counts(df: DataFrame, parts=UNIQUE_VISITOR_PARTS,
-                              visitor: str = VISITOR_ID) -> DataFrame:
-    """``{part}_unique_user_count`` for month, day, weekday and ISO week (any year)."""
-    counts = unique_visitors_by_part(df, parts, visitor)
+                              visitor: str = VISITOR_ID, source: DataFrame | None = None) -> DataFrame:
+    """``{part}_unique_user_count`` for month, day, weekday and ISO week (any year).
+
+    ``source`` (default ``df``) is the table the counts are taken from.
+    """
+    counts = unique_visitors_by_part(df if source is None else source, parts, visitor)
     out = df
     for p in parts:
         # At most 53 values per part: a bounded broadcast.
@@ -92,29 +95,29 @@ def _stats(df: DataFrame, key: str, measures: dict[str, tuple[str, ...]], suffix
 SUM_COUNT_MEAN = ("sum", "count", "mean")
 
 
-def add_domain_stats(df: DataFrame) -> DataFrame:
+def add_domain_stats(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Sum, count and mean of log page views and log hits per network domain."""
-    stats = _stats(df, "geoNetwork_networkDomain",
+    stats = _stats(df if source is None else source, "geoNetwork_networkDomain",
                    {PAGEVIEWS: SUM_COUNT_MEAN, HITS: SUM_COUNT_MEAN}, "network_domain")
     return df.join(stats, "geoNetwork_networkDomain", "left")
 
 
-def add_day_stats(df: DataFrame, day_col: str = "day") -> DataFrame:
+def add_day_stats(df: DataFrame, day_col: str = "day", source: DataFrame | None = None) -> DataFrame:
     """Mean and sum of log hits per day of month (31 keys: broadcast)."""
-    stats = df.groupBy(day_col).agg(
+    stats = (df if source is None else source).groupBy(day_col).agg(
         F.avg(HITS).alias("mean_hits_per_day"), F.sum(HITS).alias("sum_hits_per_day"))
     return df.join(F.broadcast(stats), day_col, "left")
 
 
-def add_region_stats(df: DataFrame) -> DataFrame:
+def add_region_stats(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Sum, count and mean of log page views and log hits per region."""
-    stats = _stats(df, "geoNetwork_region", {PAGEVIEWS: SUM_COUNT_MEAN, HITS: SUM_COUNT_MEAN}, "region")
+    stats = _stats(df if source is None else source, "geoNetwork_region", {PAGEVIEWS: SUM_COUNT_MEAN, HITS: SUM_COUNT_MEAN}, "region")
     return df.join(stats, "geoNetwork_region", "left")
 
 
-def add_country_stats(df: DataFrame) -> DataFrame:
+def add_country_stats(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Sum, count and mean of log hits per recorded country."""
-    stats = _stats(df, "geoNetwork_country", {HITS: SUM_COUNT_MEAN}, "country")
+    stats = _stats(df if source is None else source, "geoNetwork_country", {HITS: SUM_COUNT_MEAN}, "country")
     return df.join(stats, "geoNetwork_country", "left")
 
 
@@ -129,24 +132,26 @@ def visitor_totals(df: DataFrame, visitor: str = VISITOR_ID) -> DataFrame:
     )
 
 
-def add_visitor_stats(df: DataFrame, visitor: str = VISITOR_ID, with_global_ratio: bool = True) -> DataFrame:
+def add_visitor_stats(df: DataFrame, visitor: str = VISITOR_ID, with_global_ratio: bool = True,
+                      source: DataFrame | None = None) -> DataFrame:
     """Visitor sums and counts on every session, and their ratio to the row mean.
 
     The mean of a visitor sum over session rows is sum(rows x sum) / rows,
     taken from the per-visitor table; that single row is broadcast.
     """
-    totals = visitor_totals(df, visitor)
-    out = df.join(totals.drop("__rows"), visitor, "left")
+    totals = visitor_totals(df if source is None else source, visitor)
     if not with_global_ratio:
-        return out
+        return df.join(totals.drop("__rows"), visitor, "left")
     means = totals.agg(
         ratio(F.sum(F.col("__rows") * F.col("user_pageviews_sum")), F.sum("__rows")).alias("__pv_mean"),
         ratio(F.sum(F.col("__rows") * F.col("user_hits_sum")), F.sum("__rows")).alias("__hits_mean"),
     )
-    return (out.crossJoin(F.broadcast(means))
-            .withColumn("user_pageviews_sum_to_mean", ratio(F.col("user_pageviews_sum"), F.col("__pv_mean")))
-            .withColumn("user_hits_sum_to_mean", ratio(F.col("user_hits_sum"), F.col("__hits_mean")))
-            .drop("__pv_mean", "__hits_mean"))
+    joined = df.join(totals.drop("__rows"), visitor, "left").crossJoin(F.broadcast(means))  # one row
+    return joined.select(
+        *[c for c in joined.columns if c not in ("__pv_mean", "__hits_mean")],
+        ratio(F.col("user_pageviews_sum"), F.col("__pv_mean")).alias("user_pageviews_sum_to_mean"),
+        ratio(F.col("user_hits_sum"), F.col("__hits_mean")).alias("user_hits_sum_to_mean"),
+    )
 
 
 def add_region_ratios(df: DataFrame) -> DataFrame:
@@ -185,12 +190,14 @@ def session_features(clean: DataFrame, visitor: str = VISITOR_ID) -> DataFrame:
     """
     cleaned_cols = clean.columns
     base = with_crosses(with_calendar_parts(with_timestamp(log_counters(clean))))
-    out = add_unique_visitor_counts(base, visitor=visitor)
-    out = add_domain_stats(out)
-    out = add_day_stats(out)
-    out = add_region_stats(out)
-    out = add_country_stats(out)
-    out = add_visitor_stats(out, visitor)
+    # Every statistic is aggregated from the base table itself, never from
+    # the frame with earlier statistics joined on, so no join is re-run.
+    out = add_unique_visitor_counts(base, visitor=visitor, source=base)
+    out = add_domain_stats(out, source=base)
+    out = add_day_stats(out, source=base)
+    out = add_region_stats(out, source=base)
+    out = add_country_stats(out, source=base)
+    out = add_visitor_stats(out, visitor, source=base)
     out = add_region_ratios(out)
     return out.select(*cleaned_cols, *ADDED_FEATURES)
 

@@ -94,8 +94,9 @@ def ratio_to_global_mean(spark, tables_dir):
 
 def ratio_to_region_mean(spark, tables_dir):
     """Visitor sums over the mean of the session's region."""
-    out = gf.add_region_ratios(gf.add_visitor_stats(gf.add_region_stats(_logged(spark, tables_dir)),
-                                                    with_global_ratio=False))
+    base = _logged(spark, tables_dir)
+    out = gf.add_region_ratios(gf.add_visitor_stats(gf.add_region_stats(base), with_global_ratio=False,
+                                                    source=base))
     return out.select(*IDS, "user_pageviews_to_region", "user_hits_to_region")
 
 
@@ -126,7 +127,7 @@ def feature_names(columns, exclude=NON_FEATURE_COLUMNS) -> list[str]:
 
 def select_features(spark, tables_dir):
     """Model feature columns of the training feature table, in table order."""
-    table = gf.session_features(clean(spark, tables_dir))
+    table = gf.session_features(staged_clean(spark, tables_dir))
     names = feature_names(table.columns)
     return spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "feature string, position int")
 
