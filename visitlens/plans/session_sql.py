@@ -242,3 +242,39 @@ ROW_LIMIT_SQL = """SELECT * FROM visit_log
 ORDER BY visitStartTime, fullVisitorId, visitId, date, channelGrouping, socialEngagementType, visitNumber,
          device, geoNetwork, totals, trafficSource, hits, customDimensions
 LIMIT 5000"""
+
+
+def _filled_select(top, cast: bool) -> str:
+    """Placeholders nulled, counters filled with '0' (cast to numbers when ``cast``), flags filled."""
+    cols = []
+    for c in top:
+        cols.append(f"CASE WHEN {c} IN ({_SENTINELS}) THEN NULL ELSE {c} END AS {c}" if c in _TEXT_TOP else c)
+    tail = []
+    for p in _PARENTS:
+        for name, path, is_bool in flattened_layout(p):
+            raw = _leaf(p, path, is_bool)
+            if is_bool:
+                expr = raw if name not in FLAG_FILLS else f"coalesce({raw}, {str(FLAG_FILLS[name]).lower()})"
+            else:
+                nulled = f"CASE WHEN {raw} IN ({_SENTINELS}) THEN NULL ELSE {raw} END"
+                if name in COUNTER_TYPES:
+                    expr = f"coalesce({nulled}, '0')"
+                    if cast:
+                        expr = f"CAST({expr} AS {'BIGINT' if COUNTER_TYPES[name] == 'bigint' else 'DOUBLE'})"
+                else:
+                    expr = nulled
+            # The cast query shows the one-off campaign code last.
+            (tail if cast and name == "trafficSource_campaignCode" else cols).append(f"{expr} AS {name}")
+    return ",\n  ".join(cols + tail)
+
+
+FILL_DEFAULTS_SQL = f"""SELECT
+  {_filled_select(_TOP_NEW, cast=False)}
+FROM visit_log"""
+
+CAST_COLUMNS_SQL = f"""SELECT
+  {_filled_select(_TOP_NEW, cast=True)}
+FROM visit_log"""
+
+# A stored and re-read cleaned table equals the cleaned table.
+TABLE_CHECKPOINT_SQL = CLEAN_SESSIONS_SQL
