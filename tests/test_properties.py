@@ -50,3 +50,15 @@ def test_fold_models_are_distinct(spark):
     models = fit_folds(data, [0, 1, 2], params, parallelism=3)
     preds = [m.model.transform(data.limit(50)).select("prediction").collect() for m in models.values()]
     assert preds[0] != preds[1] or preds[1] != preds[2]
+
+
+def test_row_index_of_empty_table(spark):
+    empty = spark.range(0).select(F.col("id").alias("k"))
+    assert with_row_index(empty, ["k"]).count() == 0
+
+
+def test_fewer_rows_than_folds(spark):
+    from visitlens.operators.splits import sequential_folds
+    df = spark.range(3).select(F.col("id").alias("visitStartTime"), F.lit("u").alias("fullVisitorId"),
+                               F.col("id").alias("visitId"))
+    assert sorted(r.fold for r in sequential_folds(df, 10).collect()) == [0, 1, 2]
