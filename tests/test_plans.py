@@ -30,3 +30,8 @@ def test_no_python_and_no_single_partition(spark, sf001, query):
 def test_scan_is_pruned_to_the_needed_columns(spark, sf001):
     plan = _plan(cleaning_jobs.parse_compact_date(spark, sf001))
     assert "device" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
+    plan = _plan(cleaning_jobs.dimension_top_k(spark, sf001))
+    assert "WindowGroupLimit" in plan

@@ -169,17 +169,24 @@ def top_k_per_group(df: DataFrame, group: str, order: Sequence, limits: Mapping[
                     rank_name: str = "rank") -> DataFrame:
     """Keep the first ``limits[group]`` rows of each group by ``order``.
 
-    ``row_number() <= k`` lets Spark insert a per-partition group limit
-    before the shuffle, so no task receives more than k rows per group and
-    partition, however many values a group has.
+    Groups sharing a limit are ranked together with a literal
+    ``row_number() <= k``, which lets Spark insert a per-partition group
+    limit before the shuffle, so no task receives more than k rows per group
+    and partition however many values a group has. Groups without a limit
+    (small, known domains) keep every row.
     """
     w = Window.partitionBy(group).orderBy(*order)
-    ranked = df.withColumn(rank_name, F.row_number().over(w))
-    limited = [g for g, k in limits.items() if k is not None]
-    cap = F.lit(None).cast("int")
-    for g in limited:
-        cap = F.when(F.col(group) == g, F.lit(limits[g])).otherwise(cap)
-    return ranked.filter(cap.isNull() | (F.col(rank_name) <= cap))
+    by_limit: dict[int | None, list[str]] = {}
+    for g, k in limits.items():
+        by_limit.setdefault(k, []).append(g)
+    parts = []
+    for k, groups in by_limit.items():
+        ranked = df.filter(F.col(group).isin(groups)).withColumn(rank_name, F.row_number().over(w))
+        parts.append(ranked if k is None else ranked.filter(F.col(rank_name) <= F.lit(k)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def dimension_top_k(profile: DataFrame, limits: Mapping[str, int | None] = PROFILED_DIMENSIONS) -> DataFrame:
