@@ -204,3 +204,28 @@ def test_visitor_day_sequence_positions(spark):
     got = [(r.fullVisitorId, r.visitStartTime, r.user_cumcnt_per_day, r.user_sum_per_day) for r in out]
     assert got == [("u", 5, 1, 3), ("u", 5, 2, 3), ("u", 10, 3, 3), ("u", 7, 1, 1), ("w", 1, 1, 1)]
     assert out[0].user_cumcnt_sum_ratio_per_day == 1 / 3
+
+
+def _features_one_key_at_a_time(clean):
+    base = gf.with_crosses(gf.with_calendar_parts(gf.with_timestamp(gf.log_counters(clean))))
+    out = gf.add_unique_visitor_counts(base, source=base)
+    out = gf.add_domain_stats(out, source=base)
+    out = gf.add_day_stats(out, source=base)
+    out = gf.add_region_stats(out, source=base)
+    out = gf.add_country_stats(out, source=base)
+    out = gf.add_region_ratios(gf.add_visitor_stats(out, source=base))
+    return out.select(*clean.columns, *gf.ADDED_FEATURES)
+
+
+def test_shared_aggregate_equals_one_key_at_a_time(spark, odd):
+    from visitlens.plans.cleaning_jobs import clean
+    table = clean(spark, odd)
+    combined = gf.session_features(table)
+    single = _features_one_key_at_a_time(table)
+    assert combined.columns == single.columns
+
+    def rounded(df):
+        # Sums may add in another order, so compare doubles to 9 places.
+        return df.select(*[F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+    a, b = rounded(combined), rounded(single)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

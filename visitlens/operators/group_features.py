@@ -121,6 +121,38 @@ def add_country_stats(df: DataFrame, source: DataFrame | None = None) -> DataFra
     return df.join(stats, "geoNetwork_country", "left")
 
 
+# Statistics per key that share one aggregate: (key column, name suffix, measures, aggregates).
+KEYED_STATS = (
+    ("geoNetwork_networkDomain", "network_domain", (PAGEVIEWS, HITS), SUM_COUNT_MEAN),
+    ("day", "day", (HITS,), ("mean", "sum")),
+    ("geoNetwork_region", "region", (PAGEVIEWS, HITS), SUM_COUNT_MEAN),
+    ("geoNetwork_country", "country", (HITS,), SUM_COUNT_MEAN),
+)
+
+
+def add_keyed_stats(df: DataFrame, source: DataFrame | None = None, specs=KEYED_STATS) -> DataFrame:
+    """Domain, day, region and country statistics from a single grouping-sets aggregate.
+
+    One scan and one shuffle compute the sums, counts and means for every
+    key; each key's rows are then picked out of that one result and joined
+    back. A null key matches nothing, so its rows get null statistics.
+    """
+    src = df if source is None else source
+    keys = [k for k, *_ in specs]
+    measures = sorted({m for _, _, ms, _ in specs for m in ms})
+    aggs = [F.grouping(k).alias(f"__g{i}") for i, k in enumerate(keys)]
+    for m in measures:
+        aggs += [F.sum(m).alias(f"__sum_{m}"), F.count(m).cast("bigint").alias(f"__count_{m}"),
+                 F.avg(m).alias(f"__mean_{m}")]
+    combined = src.groupingSets([[k] for k in keys], *keys).agg(*aggs)
+    out = df
+    for i, (key, suffix, ms, names) in enumerate(specs):
+        cols = [F.col(f"__{n}_{m}").alias(f"{n}_{m.replace('totals_', '')}_per_{suffix}") for m in ms for n in names]
+        stats = combined.filter((F.col(f"__g{i}") == 0) & F.col(key).isNotNull()).select(key, *cols)
+        out = out.join(stats, key, "left")
+    return out
+
+
 def visitor_totals(df: DataFrame, visitor: str = VISITOR_ID) -> DataFrame:
     """Per visitor: sums and non-null counts of log page views and hits, and rows."""
     return df.groupBy(visitor).agg(
@@ -193,10 +225,7 @@ def session_features(clean: DataFrame, visitor: str = VISITOR_ID) -> DataFrame:
     # Every statistic is aggregated from the base table itself, never from
     # the frame with earlier statistics joined on, so no join is re-run.
     out = add_unique_visitor_counts(base, visitor=visitor, source=base)
-    out = add_domain_stats(out, source=base)
-    out = add_day_stats(out, source=base)
-    out = add_region_stats(out, source=base)
-    out = add_country_stats(out, source=base)
+    out = add_keyed_stats(out, source=base)
     out = add_visitor_stats(out, visitor, source=base)
     out = add_region_ratios(out)
     return out.select(*cleaned_cols, *ADDED_FEATURES)
