@@ -229,3 +229,10 @@ def test_shared_aggregate_equals_one_key_at_a_time(spark, odd):
         return df.select(*[F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
     a, b = rounded(combined), rounded(single)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_one_hot_vectors_one_slot_per_value(spark):
+    df = spark.createDataFrame([(0, "x", "p"), (1, "y", None), (2, "x", "q")], "i int, a string, b string")
+    rows = encoding.one_hot_vectors(df, ["a", "b"]).orderBy("i").collect()
+    assert [list(r.one_hot.toArray()) for r in rows] == [
+        [1.0, 0.0, 0.0, 1.0, 0.0], [0.0, 1.0, 1.0, 0.0, 0.0], [1.0, 0.0, 0.0, 0.0, 1.0]]

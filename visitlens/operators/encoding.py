@@ -196,3 +196,24 @@ def one_hot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
             for v in values:
                 exprs.append(F.coalesce((F.col(c).cast("string") == v).cast("int"), F.lit(0)).alias(f"{c}_{v}"))
     return df.select(*exprs).fillna(0)
+
+
+def one_hot_vectors(df: DataFrame, columns: Sequence[str], output: str = "one_hot") -> DataFrame:
+    """All listed columns as one sparse 0/1 vector, one slot per distinct value, none dropped.
+
+    The wide form of ``one_hot``: values are indexed in ascending text order
+    (a null is its own value), so the vector's width grows with the
+    vocabularies without adding a column per value.
+    """
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+
+    texts = {c: F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL)) for c in columns}
+    staged = df.withColumns({f"__{c}_text": t for c, t in texts.items()})
+    out = staged
+    for c in columns:
+        out = StringIndexer(inputCol=f"__{c}_text", outputCol=f"__{c}_ix",
+                            stringOrderType="alphabetAsc").fit(staged).transform(out)
+    hot = OneHotEncoder(inputCols=[f"__{c}_ix" for c in columns], outputCols=[f"__{c}_v" for c in columns],
+                        dropLast=False).fit(out).transform(out)
+    vec = VectorAssembler(inputCols=[f"__{c}_v" for c in columns], outputCol=output).transform(hot)
+    return vec.drop(*[f"__{c}_{s}" for c in columns for s in ("text", "ix", "v")])
