@@ -238,7 +238,7 @@ def time_slices(spark, tables_dir):
 
 
 def time_holdout(spark, tables_dir):
-    """Development and validation days of the notebook holdout."""
+    """Development and validation days of the baseline holdout."""
     raw = read_export(spark, tables_dir, TRAIN)
     return splits.holdout_flag(raw).select(*IDS, "day", "is_validation")
 

@@ -224,7 +224,7 @@ def write_and_read(spark, df, path):
     return spark.read.parquet(path)
 
 
-# The notebook baseline's categorical and numeric columns.
+# Categorical and numeric columns of the baseline holdout model.
 BASELINE_CATEGORICAL = (
     "channelGrouping", "device_browser", "device_deviceCategory", "device_operatingSystem",
     "geoNetwork_city", "geoNetwork_continent", "geoNetwork_country", "geoNetwork_metro",
@@ -279,7 +279,7 @@ def gbt_holdout(spark, tables_dir):
 
 
 def baseline_holdout_job(spark, tables_dir, out_dir: str | None = None):
-    """Notebook baseline: holdout model, validation visitor RMSE, scoring-export predictions."""
+    """Baseline job: holdout model, validation visitor RMSE, scoring-export predictions."""
     configure(spark)
     out_dir = out_dir or job_path(spark, "baseline_holdout")
     model, data, enc_test, feats, _ = baseline_model(spark, tables_dir)
