@@ -19,6 +19,8 @@ CASES = [
     (cleaning_jobs.parse_compact_date, session_sql.PARSE_COMPACT_DATE_SQL),
     (cleaning_jobs.clean_sessions, session_sql.CLEAN_SESSIONS_SQL),
     (cleaning_jobs.json_flatten, session_sql.JSON_FLATTEN_SQL),
+    (cleaning_jobs.dtype_profile, session_sql.DTYPE_PROFILE_SQL),
+    (cleaning_jobs.constant_columns, session_sql.CONSTANT_COLUMNS_SQL),
     (cleaning_jobs.fill_defaults, session_sql.FILL_DEFAULTS_SQL),
     (cleaning_jobs.cast_columns, session_sql.CAST_COLUMNS_SQL),
     (cleaning_jobs.table_checkpoint, session_sql.TABLE_CHECKPOINT_SQL),

@@ -278,3 +278,35 @@ FROM visit_log"""
 
 # A stored and re-read cleaned table equals the cleaned table.
 TABLE_CHECKPOINT_SQL = CLEAN_SESSIONS_SQL
+
+
+def _clean_types() -> dict[str, str]:
+    """SQL type name of every cleaned training column, in table order."""
+    types = {}
+    for c in _TOP_NEW:
+        types[c] = {"date": "int", "visitId": "bigint", "visitNumber": "bigint",
+                    "visitStartTime": "bigint"}.get(c, "string")
+    for p in _PARENTS:
+        for name, _, is_bool in flattened_layout(p):
+            if name == "trafficSource_campaignCode":
+                continue
+            types[name] = "boolean" if is_bool else COUNTER_TYPES.get(name, "string")
+    return types
+
+
+_TYPES = _clean_types()
+_BY_TYPE: dict[str, list[str]] = {}
+for _c, _t in _TYPES.items():
+    _BY_TYPE.setdefault(_t, []).append(_c)
+
+DTYPE_PROFILE_SQL = f"""WITH {CLEAN_TRAIN_CTE}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS dtype, CAST({len(cols)} AS BIGINT) AS columns, "
+    f"CAST({' + '.join(f'count({c})' for c in cols)} AS BIGINT) AS filled_cells FROM clean"
+    for t, cols in _BY_TYPE.items())
+
+CONSTANT_COLUMNS_SQL = f"""WITH {CLEAN_TRAIN_CTE}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) > 0 AND (count({c}) = 0 OR "
+    f"(count({c}) = count(*) AND min({c}) = max({c}))) AS is_constant FROM clean"
+    for c in _TYPES)
