@@ -38,8 +38,11 @@ def shared_root(spark: SparkSession) -> str:
     Only when the session names none (a local or test session) is a private
     folder made, once per application, so later calls agree on it.
     """
-    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session: the server names the shared folder
+        return root or _PRIVATE_ROOTS.setdefault("remote", tempfile.mkdtemp(prefix="visitlens-"))
     if not root:
         root = _PRIVATE_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="visitlens-"))
     if sc.getCheckpointDir() is None:
