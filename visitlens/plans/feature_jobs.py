@@ -152,7 +152,8 @@ FACTORIZE_EXCLUDE = ("visitNumber", "date", "fullVisitorId", "sessionId", "visit
                      "totals_transactionRevenue", "trafficSource_referralPath")
 
 
-def _factorize_columns(table: DataFrame) -> list[str]:
+def factorize_columns(table: DataFrame) -> list[str]:
+    """Text columns coded by first appearance: all but ids, raw time, target and unused text."""
     ex = set(FACTORIZE_EXCLUDE)
     return [f for f, t in table.dtypes if t == "string" and f not in ex]
 
@@ -160,7 +161,7 @@ def _factorize_columns(table: DataFrame) -> list[str]:
 def factorize_fit(spark, tables_dir):
     """First-appearance code dictionary of the training feature table."""
     train = full_features(spark, tables_dir, TRAIN)
-    return encoding.first_appearance_dictionary(train, _factorize_columns(train))
+    return encoding.first_appearance_dictionary(train, factorize_columns(train))
 
 
 FACTORIZE_SHOWN = ("channelGrouping", "device_browser", "device_deviceCategory", "device_operatingSystem",
@@ -171,7 +172,7 @@ FACTORIZE_SHOWN = ("channelGrouping", "device_browser", "device_deviceCategory",
 def factorize_apply(spark, tables_dir):
     """The later feature table coded with the training dictionary (-1 for null or unseen)."""
     train = full_features(spark, tables_dir, TRAIN)
-    cols = _factorize_columns(train)
+    cols = factorize_columns(train)
     dictionary = encoding.first_appearance_dictionary(train, cols)
     test = full_features(spark, tables_dir, TEST)
     return encoding.apply_first_appearance(test.select(*IDS, *FACTORIZE_SHOWN), dictionary, FACTORIZE_SHOWN)

@@ -200,7 +200,7 @@ def timeslice_backtest(spark, tables_dir, out_dir: str | None = None):
     features = feature_jobs.full_features(spark, tables_dir, TRAIN)
     constants = profiling.constant_columns(staged_clean(spark, tables_dir, TRAIN))
     features = drop_listed(features, constants)
-    coded = [c for c in feature_jobs._factorize_columns(features)]
+    coded = feature_jobs.factorize_columns(features)
     dictionary = encoding.first_appearance_dictionary(features, coded)
     table = encoding.apply_first_appearance(features, dictionary, coded).withColumn(
         LABEL, log1p_filled("totals_transactionRevenue"))
