@@ -88,10 +88,12 @@ def _training_data(train: DataFrame, feats: Sequence[str], variant: str) -> Data
     return persist(assemble(with_fold, feats, keep=[*IDS, LABEL, "fold"]))
 
 
-def cv_models(spark: SparkSession, tables_dir: str, variant: str = "usergroup"):
+def cv_models(spark: SparkSession, tables_dir: str, variant: str = "usergroup",
+              params: BoostParams = CV_PARAMS):
+    """Matrices, assembled training rows with folds, and the variant's ten fold models."""
     mats, feats = matrices(spark, tables_dir)
     data = _training_data(mats["train"], feats, variant)
-    models, best = fold_models(spark, data, variant, _key(tables_dir, CV_PARAMS, variant))
+    models, best = fold_models(spark, data, variant, _key(tables_dir, params, variant), params)
     return mats, feats, data, models, best
 
 
