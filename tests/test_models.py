@@ -1,5 +1,7 @@
 """Fold-model plumbing on a small export with a small tree budget."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from visitlens.ml.boosting import BoostParams
@@ -21,3 +23,23 @@ def test_fold_models_score_every_training_row_once(spark, sf001):
         assert all(1 <= r.best_trees <= SMALL.max_trees for r in scores)
         distinct = {tuple(m.treeWeights) + (m.trees[0].toDebugString,) for m, _ in models.values()}
         assert len(distinct) > 1
+
+
+def test_importance_laws(spark, sf001):
+    from visitlens.ml import importance
+
+    _, feats, _, models, _ = model_jobs.cv_models(spark, sf001, "usergroup", SMALL)
+    gains = importance.gain_importance(spark, models, feats).collect()
+    assert len(gains) == 10 * len(feats)
+    by_feature = {}
+    for r in gains:
+        assert r.gain >= 0 and abs(r.gain_log - math.log1p(r.gain)) < 1e-9
+        by_feature.setdefault(r.feature, []).append(r)
+    for rows in by_feature.values():
+        assert len(rows) == 10
+        mean = sum(r.gain for r in rows) / 10
+        assert all(abs(r.mean_gain - mean) <= 1e-9 * max(1.0, mean) for r in rows)
+    model, path = models[0]
+    splits = importance.split_importance(spark, model, path, feats).orderBy("rank").collect()
+    assert [r.rank for r in splits] == list(range(1, len(splits) + 1)) and len(splits) <= 50
+    assert all(a.splits >= b.splits for a, b in zip(splits, splits[1:]))
