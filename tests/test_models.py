@@ -43,3 +43,20 @@ def test_importance_laws(spark, sf001):
     splits = importance.split_importance(spark, model, path, feats).orderBy("rank").collect()
     assert [r.rank for r in splits] == list(range(1, len(splits) + 1)) and len(splits) <= 50
     assert all(a.splits >= b.splits for a, b in zip(splits, splits[1:]))
+
+
+def test_revenue_job_rolls_up_per_visitor_and_names_files(spark, sf001):
+    import os
+    import re
+    import tempfile
+
+    from visitlens.sources.exports import read_export
+
+    out = tempfile.mkdtemp(prefix="revenue-test-")
+    result = model_jobs.revenue_cv_job(spark, sf001, out_dir=out, params=SMALL).collect()
+    visitors = read_export(spark, sf001, "visit_log_test").select("fullVisitorId").distinct().count()
+    assert len(result) == 2 * visitors
+    assert all(r.predictedLogRevenue >= 0 for r in result)
+    names = os.listdir(out)
+    for variant in ("usergroup", "kfolds"):
+        assert any(re.fullmatch(rf"lgb_{variant}_\d+\.\d{{5}}_st_\d+\.\d{{5}}_\d{{8}}_\d{{6}}", n) for n in names)

@@ -156,7 +156,7 @@ def _score_and_roll_up(test: DataFrame, models, label: str | None):
     return visitors, report
 
 
-def revenue_cv_job(spark, tables_dir, out_dir: str | None = None):
+def revenue_cv_job(spark, tables_dir, out_dir: str | None = None, params: BoostParams = CV_PARAMS):
     """Both fold variants fitted, scored on the later export, rolled up per visitor.
 
     Writes, per variant, the prediction CSV named by the test score mean and
@@ -169,7 +169,7 @@ def revenue_cv_job(spark, tables_dir, out_dir: str | None = None):
     variants = ("usergroup", "kfolds")
     # Both variants' fold models are fitted at once; each fit is many small jobs.
     with ThreadPoolExecutor(max_workers=len(variants)) as pool:
-        fitted = dict(zip(variants, pool.map(lambda v: cv_models(spark, tables_dir, v), variants)))
+        fitted = dict(zip(variants, pool.map(lambda v: cv_models(spark, tables_dir, v, params), variants)))
     results = None
     for variant in variants:
         mats, feats, data, models, best = fitted[variant]
