@@ -62,3 +62,13 @@ def test_fewer_rows_than_folds(spark):
     df = spark.range(3).select(F.col("id").alias("visitStartTime"), F.lit("u").alias("fullVisitorId"),
                                F.col("id").alias("visitId"))
     assert sorted(r.fold for r in sequential_folds(df, 10).collect()) == [0, 1, 2]
+
+
+def test_day_positions_do_not_depend_on_partitioning(spark, sf001):
+    from visitlens.operators.group_features import visitor_day_sequence
+    from visitlens.sources.exports import read_export
+
+    raw = read_export(spark, sf001, "visit_log")
+    a = sorted(tuple(r) for r in visitor_day_sequence(raw.repartition(1)).collect())
+    b = sorted(tuple(r) for r in visitor_day_sequence(raw.repartition(11)).collect())
+    assert a == b
