@@ -48,3 +48,11 @@ def test_frequent_items_estimates_are_counts(spark):
     df = spark.range(5000).select((F.col("id") % 7).cast("string").alias("device_browser"))
     rows = approx.approx_top_values(df, {"device_browser": 3}).collect()
     assert [r.rank for r in rows] == [1, 2, 3]
+
+
+def test_calendar_estimates_on_odd_rows(spark, odd):
+    est = {(r.part, r.value): r.visitors for r in approx_jobs.approx_calendar_unique_visitors(spark, odd).collect()}
+    base = gf.with_calendar_parts(gf.with_timestamp(clean(spark, odd)))
+    exact = {(r.part, r.value): r.visitors for r in gf.unique_visitors_by_part(base).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
