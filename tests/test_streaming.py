@@ -49,3 +49,18 @@ def test_visitor_revenue_stream_restart_counts_each_row_once(spark, sf001):
     rev = F.coalesce(F.get_json_object("totals", "$.transactionRevenue").cast("double"), F.lit(0.0))
     want = {r[0]: r[1] for r in read_export(spark, sf001, "visit_log").groupBy("fullVisitorId").agg(F.sum(rev)).collect()}
     assert got == want
+
+
+def test_daily_stream_restart_counts_each_row_once(spark, sf001):
+    from visitlens.plans import cleaning_jobs
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source, target, ckpt = (os.path.join(work, n) for n in ("in", "out", "ckpt"))
+    raw = read_export(spark, sf001, "visit_log").withColumn("__part", F.xxhash64("visitId") % 2)
+    raw.filter("__part = 0").drop("__part").write.parquet(os.path.join(source, "first"))
+    sessions.daily_profile_stream(spark, os.path.join(source, "*"), target, ckpt).awaitTermination()
+    raw.filter("__part != 0").drop("__part").write.parquet(os.path.join(source, "second"))
+    sessions.daily_profile_stream(spark, os.path.join(source, "*"), target, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    batch = cleaning_jobs.daily_profile(spark, sf001).filter(F.col("dataset") == "train").drop("dataset")
+    assert got == sorted(tuple(r) for r in batch.collect())
