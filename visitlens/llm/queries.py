@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import compression_quality, language_id, source_mixing, token_counts, token_store
+from visitlens.llm import compression_quality, language_id, source_mixing, stream_dedup, token_counts, token_store
 from visitlens.session import configure, fresh_path, table_path
 
 #: Every fifth document, by the CRC-32 of its id, is held out of language training.
@@ -57,3 +57,12 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents(spark, tables_dir).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         count.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the documents through keyed state and say which of each group of equal texts stays."""
+    docs, made = documents(spark, tables_dir), fresh_path(spark, "exact-dedup")
+    # A stream reads folders; a pattern lets it read a table that is a single file too.
+    files = table_path(tables_dir, "documents").removesuffix("t") + "[t]"
+    stream_dedup.update_groups(spark, files, f"{made}/groups", f"{made}/progress")
+    return stream_dedup.resolve(docs, stream_dedup.current_groups(spark, f"{made}/groups"))
