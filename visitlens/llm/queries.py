@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import compression_quality, language_id, source_mixing, stream_dedup, token_counts, token_store
+from visitlens.llm import compression_quality, language_id, ngram_join, source_mixing, stream_dedup, token_counts, token_store
 from visitlens.session import configure, fresh_path, table_path
 
 #: Every fifth document, by the CRC-32 of its id, is held out of language training.
@@ -66,3 +66,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = table_path(tables_dir, "documents").removesuffix("t") + "[t]"
     stream_dedup.update_groups(spark, files, f"{made}/groups", f"{made}/progress")
     return stream_dedup.resolve(docs, stream_dedup.current_groups(spark, f"{made}/groups"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of similar texts."""
+    return ngram_join.similar_documents(documents(spark, tables_dir))
