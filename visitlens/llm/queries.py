@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import compression_quality, language_id, ngram_join, source_mixing, stream_dedup, token_counts, token_store
+from visitlens.llm import (
+    compression_quality,
+    language_id,
+    ngram_join,
+    segmentation,
+    source_mixing,
+    stream_dedup,
+    token_counts,
+    token_store,
+)
+from visitlens.llm import surrogates as surrogate_values
 from visitlens.session import configure, fresh_path, table_path
 
 #: Every fifth document, by the CRC-32 of its id, is held out of language training.
@@ -71,3 +82,18 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of similar texts."""
     return ngram_join.similar_documents(documents(spark, tables_dir))
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two distinct random segmentations of every document into vocabulary pieces."""
+    return segmentation.segmentations(documents(spark, tables_dir), tokenizer_path("piece_bpe_32k.model"))
+
+
+def surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with made-up values in place of personal data.
+
+    The key comes from the environment variable SURROGATE_KEY; without one, it is made
+    anew, and surrogates of different runs can't be linked.
+    """
+    secret = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return surrogate_values.replace_entities(documents(spark, tables_dir), secret)
