@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from visitlens.llm import (
     compression_quality,
     language_id,
+    line_dedup,
     ngram_join,
     segmentation,
     source_mixing,
@@ -97,3 +98,8 @@ def surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     secret = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return surrogate_values.replace_entities(documents(spark, tables_dir), secret)
+
+
+def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    return line_dedup.without_repeated_lines(documents(spark, tables_dir).select("doc_id", "text"))
