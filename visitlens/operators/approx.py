@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.operators.profiling import PROFILED_DIMENSIONS
@@ -39,25 +39,25 @@ def approx_top_values(flat: DataFrame, limits: Mapping[str, int | None] = PROFIL
 
     One frequent-items sketch per dimension over an unpivoted scan; the
     sketch keeps ``tracked`` values, so its count error is a small share of
-    the dimension's rows. Dimensions without a limit list every tracked value.
+    the dimension's rows. Dimensions without a limit list every value, so those are counted exactly.
     """
     dims = [d for d in limits if d in flat.columns]
-    widest = max((k for k in limits.values() if k is not None), default=10)
+    limited = [d for d in dims if limits[d] is not None]
+    widest = max((limits[d] for d in limited), default=10)
     long = flat.select(F.explode(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims
     ])).alias("s")).select("s.dimension", "s.value").filter(F.col("value").isNotNull())
-    k_all = tracked // 2
-    sketches = long.groupBy("dimension").agg(
-        F.expr(f"approx_top_k(value, {max(widest, k_all)}, {tracked})").alias("top"))
-    exploded = sketches.select("dimension", F.posexplode("top").alias("pos", "item"))
-    cap = F.lit(None).cast("int")
-    for d, k in limits.items():
-        if k is not None:
-            cap = F.when(F.col("dimension") == d, F.lit(k)).otherwise(cap)
-    return exploded.select(
+    counted = (long.filter(~F.col("dimension").isin(limited)).groupBy("dimension", "value")
+               .agg(F.count(F.lit(1)).alias("sessions")))
+    by_count = Window.partitionBy("dimension").orderBy(F.desc("sessions"), "value")
+    counted = counted.select("dimension", "value", "sessions", F.row_number().over(by_count).alias("rank"))
+    sketches = long.filter(F.col("dimension").isin(limited)).groupBy("dimension").agg(
+        F.expr(f"approx_top_k(value, {widest}, {tracked})").alias("top"))
+    limit = F.coalesce(*[F.when(F.col("dimension") == d, F.lit(limits[d])) for d in limited], F.lit(0))
+    estimated = sketches.select("dimension", F.posexplode("top").alias("pos", "item")).select(
         "dimension", F.col("item.item").alias("value"), F.col("item.count").cast("bigint").alias("sessions"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-    ).filter(cap.isNull() | (F.col("rank") <= cap))
+        (F.col("pos") + 1).cast("int").alias("rank")).filter(F.col("rank") <= limit)
+    return estimated.unionByName(counted)
 
 
 def approx_overlap(left: DataFrame, others: Mapping[str, DataFrame], left_name: str = "train",
