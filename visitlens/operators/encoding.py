@@ -191,11 +191,11 @@ def one_hot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
         values = sorted(r[0] for r in df.select(F.col(c).cast("string")).distinct().dropna().collect())
         if len(values) <= 2:
             for i, v in enumerate(values):
-                exprs.append((F.col(c).cast("string") == v).cast("int").alias(f"{c}_{i}"))
+                exprs.append(F.coalesce((F.col(c).cast("string") == v).cast("int"), F.lit(0)).alias(f"{c}_{i}"))
         else:
             for v in values:
                 exprs.append(F.coalesce((F.col(c).cast("string") == v).cast("int"), F.lit(0)).alias(f"{c}_{v}"))
-    return df.select(*exprs).fillna(0)
+    return df.select(*exprs)
 
 
 def one_hot_vectors(df: DataFrame, columns: Sequence[str], output: str = "one_hot") -> DataFrame:
