@@ -34,16 +34,21 @@ _PRIVATE_ROOTS: dict[str, str] = {}
 def shared_root(spark: SparkSession) -> str:
     """Folder for stored tables and lineage cuts.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (a local or test session) is a private
-    folder made, once per application, so later calls agree on it.
+    This is the folder named by ``spark.checkpoint.dir``, or else the checkpoint directory
+    set on the context. Only a local session without either gets a private folder, made
+    once per application; on a cluster, executors could not see it, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
         sc = spark.sparkContext
     except Exception:  # a remote session: the server names the shared folder
-        return root or _PRIVATE_ROOTS.setdefault("remote", tempfile.mkdtemp(prefix="visitlens-"))
+        if not root:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share") from None
+        return root
+    root = root or _PRIVATE_ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = _PRIVATE_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="visitlens-"))
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "lineage"))
