@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from visitlens.operators import cleaning, profiling, visitors
 from visitlens.operators.profiling import compact_day
 from visitlens.plans import stages
-from visitlens.plans.stages import stage_key
-from visitlens.session import configure, job_path
+from visitlens.plans.stages import files_version, output_path, stage_key
+from visitlens.session import configure
 from visitlens.sources.exports import TEST, TRAIN, UNLABELED, read_export
 from visitlens.sources.json_flatten import discovered_leaves, flatten_sessions
 from visitlens.sources.store import read_table, write_table
 
 
-# JSON layouts found per set of export files. Export files are written once
-# and never changed in place, so the same files always hold the same keys.
-_LAYOUTS: dict[tuple[str, ...], dict] = {}
+# JSON layouts by the version of the export files they were found in.
+_LAYOUTS: dict[str, dict] = {}
 
 
 def export_layout(raw: DataFrame) -> dict:
-    """The flattened leaves of an export, discovered once per set of files."""
-    key = tuple(sorted(raw.inputFiles()))
+    """The flattened leaves of an export, discovered once per version of its files."""
+    key = files_version(raw.sparkSession, *raw.inputFiles())
     if key not in _LAYOUTS:
         _LAYOUTS[key] = discovered_leaves(raw)
     return _LAYOUTS[key]
@@ -42,7 +41,7 @@ def staged_clean(spark: SparkSession, tables_dir: str, name: str = TRAIN) -> Dat
     """Cleaned export stored once in the shared folder, so the several passes
     of feature jobs read pruned Parquet instead of re-parsing JSON."""
     raw = read_export(spark, tables_dir, name)
-    key = stage_key(*sorted(raw.inputFiles()))
+    key = stage_key(files_version(spark, *raw.inputFiles()))
     return stages.stored(spark, f"clean_{name}", key, lambda: clean(spark, tables_dir, name))
 
 
@@ -90,7 +89,7 @@ def drop_constant_columns(spark, tables_dir):
 
 def table_checkpoint(spark, tables_dir):
     """Cleaned training sessions written to the shared folder and read back."""
-    path = job_path(spark, "table_checkpoint", "clean_visit_log")
+    path = output_path(spark, "table_checkpoint", tables_dir, "clean_visit_log")
     write_table(clean(spark, tables_dir), path)
     return read_table(spark, path)
 
@@ -210,7 +209,7 @@ def prepare_tables(spark, tables_dir, out_dir: str | None = None):
     tables stacked with a leading dataset column. A rerun replaces them.
     """
     configure(spark)
-    out_dir = out_dir or job_path(spark, "prepare_tables")
+    out_dir = out_dir or output_path(spark, "prepare_tables", tables_dir)
     train = staged_clean(spark, tables_dir, TRAIN)
     test = staged_clean(spark, tables_dir, TEST)
     constants = profiling.constant_columns(train)

@@ -12,9 +12,8 @@ from visitlens.operators import encoding, geo, group_features as gf, profiling,
 from visitlens.operators.cleaning import drop_listed
 from visitlens.plans import stages
 from visitlens.plans.cleaning_jobs import clean, staged_clean
-from visitlens.plans.stages import stage_key
+from visitlens.plans.stages import files_version, output_path, stage_key
 from visitlens.schema import GEO_COLUMNS, NON_FEATURE_COLUMNS
-from visitlens.session import job_path
 from visitlens.sources.exports import TEST, TRAIN, read_export
 from visitlens.sources.store import checkpoint_table, write_table
 
@@ -108,7 +107,7 @@ def visitor_day_sequence(spark, tables_dir):
 def full_features(spark, tables_dir, name=TRAIN) -> DataFrame:
     """The full session feature table of an export, stored in the shared folder."""
     raw = read_export(spark, tables_dir, name)
-    key = stage_key(*sorted(raw.inputFiles()))
+    key = stage_key(files_version(spark, *raw.inputFiles()))
     return stages.stored(spark, f"session_features_{name}", key,
                          lambda: gf.session_features(staged_clean(spark, tables_dir, name)))
 
@@ -196,7 +195,7 @@ GEO_SHOWN = (*IDS, "geoNetwork_city", "geoNetwork_region", "country_recorded", "
 def repaired_train(spark, tables_dir) -> DataFrame:
     """Training sessions with the country repaired, stored in the shared folder."""
     repaired = geo.repair_country(staged_clean(spark, tables_dir))
-    return checkpoint_table(repaired, job_path(spark, "geo_repair", "visit_log"))
+    return checkpoint_table(repaired, output_path(spark, "geo_repair", tables_dir, "visit_log"))
 
 
 def geo_repair(spark, tables_dir):
@@ -207,7 +206,7 @@ def geo_repair(spark, tables_dir):
 def geo_repair_forest(spark, tables_dir):
     """Writes the forest-repaired training table; shows the geography of each session."""
     repaired = geo.repair_country_forest(staged_clean(spark, tables_dir))
-    stored = checkpoint_table(repaired, job_path(spark, "geo_repair_forest", "visit_log"))
+    stored = checkpoint_table(repaired, output_path(spark, "geo_repair_forest", tables_dir, "visit_log"))
     return stored.select(*GEO_SHOWN)
 
 
@@ -259,12 +258,12 @@ def model_matrices(spark, tables_dir):
     feats = feature_names(train.columns)
     coded = encoding.categorical_columns(train.select(*feats), LABEL_EXCLUDE)
     dictionary = encoding.label_dictionary([train, test], coded)
-    dictionary = checkpoint_table(dictionary, job_path(spark, "model_input", "dictionary"))
+    dictionary = checkpoint_table(dictionary, output_path(spark, "model_input", tables_dir, "dictionary"))
     out = {}
     for name, table in (("train", train), ("test", test)):
         shaped = table.select(*IDS, *feats, log1p_filled("totals_transactionRevenue").alias("label"))
         encoded = encoding.apply_dictionary(shaped, dictionary, coded)
-        path = job_path(spark, "model_input", name)
+        path = output_path(spark, "model_input", tables_dir, name)
         write_table(encoded, path)
         out[name] = spark.read.parquet(path)
     return out, feats, coded

@@ -22,7 +22,7 @@ from visitlens.operators import encoding, profiling, splits
 from visitlens.operators.cleaning import drop_listed
 from visitlens.plans import feature_jobs
 from visitlens.plans.cleaning_jobs import flat, staged_clean
-from visitlens.plans.stages import stage_key
+from visitlens.plans.stages import exports_version, output_path, stage_key
 from visitlens.schema import VISITOR_ID
 from visitlens.session import configure, job_path
 from visitlens.sources.exports import TRAIN, UNLABELED
@@ -48,7 +48,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def matrices(spark: SparkSession, tables_dir: str):
     """Encoded train/test matrices (stored once per input location)."""
-    root = job_path(spark, "model_input", _key(tables_dir))
+    root = job_path(spark, "model_matrices", _key(exports_version(spark, tables_dir)))
     meta = f"{root}/columns"
     if not _exists(spark, meta):
         mats, feats, coded = feature_jobs.model_matrices(spark, tables_dir)
@@ -93,7 +93,7 @@ def cv_models(spark: SparkSession, tables_dir: str, variant: str = "usergroup",
     """Matrices, assembled training rows with folds, and the variant's ten fold models."""
     mats, feats = matrices(spark, tables_dir)
     data = _training_data(mats["train"], feats, variant)
-    models, best = fold_models(spark, data, variant, _key(tables_dir, params, variant), params)
+    models, best = fold_models(spark, data, variant, _key(exports_version(spark, tables_dir), params, variant), params)
     return mats, feats, data, models, best
 
 
@@ -164,7 +164,7 @@ def revenue_cv_job(spark, tables_dir, out_dir: str | None = None, params: BoostP
     test and the gain importances.
     """
     configure(spark)
-    out_dir = out_dir or job_path(spark, "revenue_cv")
+    out_dir = out_dir or output_path(spark, "revenue_cv", tables_dir)
     matrices(spark, tables_dir)
     variants = ("usergroup", "kfolds")
     # Both variants' fold models are fitted at once; each fit is many small jobs.
@@ -197,8 +197,8 @@ TARGET = ("2017-12-01 00:00:00", "2018-01-31 00:00:00")
 def timeslice_backtest(spark, tables_dir, out_dir: str | None = None):
     """Fit grouped-fold models on a history window and predict a later window per visitor."""
     configure(spark)
-    out_dir = out_dir or job_path(spark, "timeslice_backtest")
-    key = _key(tables_dir, CV_PARAMS, "timeslice")
+    out_dir = out_dir or output_path(spark, "timeslice_backtest", tables_dir)
+    key = _key(exports_version(spark, tables_dir), CV_PARAMS, "timeslice")
     features = feature_jobs.full_features(spark, tables_dir, TRAIN)
     constants = profiling.constant_columns(staged_clean(spark, tables_dir, TRAIN))
     features = drop_listed(features, constants)
@@ -253,7 +253,7 @@ def baseline_model(spark, tables_dir):
     cats = [c for c in BASELINE_CATEGORICAL if c in train.columns]
     nums = [c for c in BASELINE_NUMERIC if c in train.columns]
     dictionary = encoding.label_dictionary([train, test], cats)
-    key = _key(tables_dir, HOLDOUT_PARAMS, "baseline")
+    key = _key(exports_version(spark, tables_dir), HOLDOUT_PARAMS, "baseline")
     root = job_path(spark, "baseline", key)
 
     def shape(t, with_label):
@@ -283,7 +283,7 @@ def gbt_holdout(spark, tables_dir):
 def baseline_holdout_job(spark, tables_dir, out_dir: str | None = None):
     """Baseline job: holdout model, validation visitor RMSE, scoring-export predictions."""
     configure(spark)
-    out_dir = out_dir or job_path(spark, "baseline_holdout")
+    out_dir = out_dir or output_path(spark, "baseline_holdout", tables_dir)
     model, data, enc_test, feats, _ = baseline_model(spark, tables_dir)
     valid = model.copy().setPredictionCol("prediction").transform(data.filter(F.col("fold") == 1))
     valid = valid.withColumn("__revenue", F.expm1(F.col(LABEL)))

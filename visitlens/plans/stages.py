@@ -13,9 +13,11 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from visitlens.session import job_path
+from visitlens.session import job_path, table_path
+from visitlens.sources.exports import TEST, TRAIN, UNLABELED
 from visitlens.sources.store import write_table
 
 
@@ -34,6 +36,24 @@ def stage_key(*parts) -> str:
     return hashlib.sha1("|".join(map(str, (CODE_VERSION, *parts))).encode()).hexdigest()[:12]
 
 
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file is added, removed or replaced, under the same name too."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(*paths).select(file.alias("file")).distinct()
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()))
+
+
+def exports_version(spark: SparkSession, tables_dir: str) -> str:
+    """The version of all session exports that a folder has."""
+    paths = [table_path(tables_dir, name) for name in (TRAIN, TEST, UNLABELED)]
+    return "|".join(files_version(spark, p) for p in paths if exists(spark, p))
+
+
+def output_path(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
+    """Where a job stores its results for these tables; a rerun replaces them, other tables have their own place."""
+    return job_path(spark, job, hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12], *parts)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
