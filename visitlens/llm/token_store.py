@@ -43,10 +43,14 @@ def pack(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     n = len(ids)
     room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)
     selector = np.full(n, len(SELECTORS) - 1, dtype=np.int64)
-    escaped = ids >= np.uint64(1 << 60)
-    selector[escaped] = ESCAPE
+    largest = int(ids.max()) if n else 0
+    if largest >= 1 << 60:
+        selector[ids >= np.uint64(1 << 60)] = ESCAPE
     for s in range(len(SELECTORS) - 2, 0, -1):
         count, bits = SELECTORS[s]
+        if largest < 1 << bits:
+            selector[room >= count] = s
+            continue
         small = np.concatenate([[0], np.cumsum(ids < np.uint64(1 << bits))])
         fits = np.flatnonzero(small[count:] - small[:-count] == count) if n >= count else np.empty(0, dtype=np.int64)
         if not len(fits):
@@ -151,10 +155,10 @@ def _block_starts(bounds: np.ndarray) -> np.ndarray:
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows, each with ``start``: the number of ids of all texts before it."""
     rows = spark.read.parquet(path)
-    # One row per written part, so the running total stays small.
+    # One row per written part, a few thousand at most, so the running total is small enough for every task.
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return rows.join(before, "part").withColumn("start", F.col("before") + F.col("start_in_part")).drop("before")
+    return rows.join(F.broadcast(before), "part").withColumn("start", F.col("before") + F.col("start_in_part")).drop("before")
 
 
 def ids_of(words: bytes, escapes: bytes) -> np.ndarray:
