@@ -124,22 +124,23 @@ def build(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, vocab: Voc
     source, step, piece = (np.concatenate(x) for x in zip(*arcs, strict=True))
     weight = np.where(piece >= 0, vocab.weight[np.maximum(piece, 0)],
                       vocab.weight[0] * (1 + (piece <= -0x81) + (piece <= -0x801) + (piece <= -0x10001)))
-    # Total weight of all ways from a node to its word's end, for all nodes as far from their end at once.
-    order = np.argsort((left[source] * int(place[-1] + 2) + place[source]) * 32 + 31 - step)
+    order = np.argsort(place[source] * 32 + 31 - step)  # by node, long pieces first
     source, step, piece, weight = source[order], step[order], piece[order], weight[order]
+    nodes = place[source]
+    # Total weight of all ways from a node to its word's end, for all nodes as far from their end at once.
     total = np.zeros(int((lengths + 1).sum()))
     far = left[source]
-    cuts = np.flatnonzero(np.diff(far, prepend=0))
-    for begin, end in zip(cuts, np.append(cuts[1:], len(far)), strict=True):
-        nodes = place[source[begin:end]]
-        heads = np.flatnonzero(np.diff(nodes, prepend=-1))
-        through = weight[begin:end] + total[nodes + step[begin:end]]
+    far = far.astype(np.uint16) if int(lengths.max()) < 1 << 16 else far  # short numbers sort much faster
+    turn = np.argsort(far, kind="stable")
+    cuts = np.searchsorted(far[turn], np.unique(far))
+    for begin, end in zip(cuts, np.append(cuts[1:], len(turn)), strict=True):
+        arcs_here = turn[begin:end]
+        at = nodes[arcs_here]
+        heads = np.flatnonzero(np.diff(at, prepend=-1))
+        through = weight[arcs_here] + total[at + step[arcs_here]]
         top = np.maximum.reduceat(through, heads)
         spread = np.repeat(top, np.diff(heads, append=end - begin))
-        total[nodes[heads]] = top + np.log(np.add.reduceat(np.exp(through - spread), heads))
-    nodes = place[source]
-    order = np.argsort(nodes, kind="stable")
-    nodes, step, piece, weight = nodes[order], step[order], piece[order], weight[order]
+        total[at[heads]] = top + np.log(np.add.reduceat(np.exp(through - spread), heads))
     log_prob = weight + total[nodes + step] - total[nodes]
     first_arc = np.searchsorted(nodes, np.arange(len(total) + 1))
     summed = np.cumsum(np.exp(log_prob))
