@@ -83,11 +83,13 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataF
 
 def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The ``at`` of pairs whose words are similar enough."""
+    # Both joins read the same columns, so the lines are shuffled once for both.
     texts = _lines(docs).select(F.struct("key", "line_no").alias("place"), "line")
-    mine = texts.select(F.col("place").alias("at"), _words(F.col("line")).alias("words"))
-    others = texts.select(F.col("place").alias("other"), _words(F.col("line")).alias("other_words"))
-    shared, every = F.size(F.array_intersect("words", "other_words")), F.size(F.array_union("words", "other_words"))
-    return (pairs.join(mine, "at").join(others, "other").where(shared >= every * threshold - 1e-9).select("at").distinct())
+    both = (pairs.join(texts, F.col("at") == F.col("place")).select("at", "other", F.col("line").alias("mine"))
+            .join(texts, F.col("other") == F.col("place")))
+    mine, others = _words(F.col("mine")), _words(F.col("line"))
+    shared, every = F.size(F.array_intersect(mine, others)), F.size(F.array_union(mine, others))
+    return both.where(shared >= every * threshold - 1e-9).select("at").distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
