@@ -16,15 +16,17 @@ from visitlens.llm.storage import stored
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?"
-#: What is looked for, by type. Earlier types win where two begin at the same place.
+#: What is looked for, by type. Earlier types win where two begin at the same place. Each begins with a
+#: cheap look at the characters around, as most places in a text begin nothing.
 PATTERNS = {
-    "email": r"[\p{L}\d._%+-]+@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
-    "secret": r"""(?<=(?i:token|secret|passwd|password|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_/+-]{16,}""",
-    "phone": r"(?<![\w.+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
-    "woman": rf"(?<=\b(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|г-жа) ){_NAME}",
-    "man": rf"(?<=\b(?:Mr\.?|Herr|Monsieur|Señor|г-н) ){_NAME}",
+    "email": r"(?:\G|(?<![\p{L}\d._%+-]))[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
+    "secret": r"""(?<=[\s"'=:])(?=[A-Za-z0-9_/+-]{16})"""
+              r"""(?<=(?i:token|secret|passwd|password|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_/+-]{16,}""",
+    "phone": r"(?=[+(\d])(?<![\w.+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "card": r"(?=\d)(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "ip": rf"(?=\d)(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
+    "woman": rf"(?<= )(?=\p{{Lu}})(?<=\b(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|г-жа) ){_NAME}",
+    "man": rf"(?<= )(?=\p{{Lu}})(?<=\b(?:Mr\.?|Herr|Monsieur|Señor|г-н) ){_NAME}",
 }
 _ANY = "|".join(f"({p})" for p in PATTERNS.values())
 
