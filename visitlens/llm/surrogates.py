@@ -9,6 +9,9 @@ the corpus: such collisions are found on the table of distinct entities and draw
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ PATTERNS = {
     "man": rf"(?<= )(?=\p{{Lu}})(?<=\b(?:Mr\.?|Herr|Monsieur|Señor|г-н) ){_NAME}",
 }
 _ANY = "|".join(f"({p})" for p in PATTERNS.values())
+#: A text with none of these has no match, which is much cheaper to see.
+_SIGNS, _TITLES = r"[@=:\d]", ("Mr", "Ms", "Frau", "Herr", "Madame", "Monsieur", "Señor", "г-жа", "г-н")
 
 #: Parts of made-up names, one per hexadecimal digit, by script; the endings sound female and male.
 SYLLABLES = {
@@ -128,9 +133,10 @@ def replace_entities(docs: DataFrame, secret: str, key: str = "doc_id", text: st
     Null texts stay null. Documents without a match are passed through and not shuffled.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    matched = F.coalesce(F.col("text").rlike(_ANY), F.lit(False))
+    hinted = reduce(or_, (F.contains("text", F.lit(title)) for title in _TITLES), F.col("text").rlike(_SIGNS))
+    matched = F.coalesce(hinted & F.col("text").rlike(_ANY), F.lit(False))
     hit = stored(rows.where(matched).withColumn("text_hash", F.xxhash64("text")), "personal-texts")
-    found = mentions(hit)
+    found = stored(mentions(hit), "mentions")
     names = assign(found.where("kind is not null").select("kind", "entity"), secret)
     written = (F.when(F.col("kind").isin("phone", "card"), _laid_out(F.col("mention"), F.col("surrogate")))
                .when(F.col("mention") == F.upper("mention"), F.upper("surrogate")).otherwise(F.col("surrogate")))
