@@ -2,6 +2,7 @@
 
 import pytest
 
+from visitlens.operators import group_features
 from visitlens.plans import cleaning_jobs, feature_jobs
 
 QUERIES = [
@@ -35,3 +36,9 @@ def test_scan_is_pruned_to_the_needed_columns(spark, sf001):
 def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     plan = _plan(cleaning_jobs.dimension_top_k(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_group_statistics_are_aggregated_once(spark, sf001):
+    """Joins read stored statistics; only the one-row mean is aggregated from them."""
+    features = group_features.session_features(cleaning_jobs.clean(spark, sf001))
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") <= 1

@@ -18,12 +18,19 @@ from visitlens.functions.calendar import calendar_parts, epoch_timestamp
 from visitlens.functions.columns import cross, log1p_filled, ratio
 from visitlens.operators.indexing import with_row_index
 from visitlens.schema import HITS, PAGEVIEWS, VISITOR_ID
+from visitlens.session import fresh_path
+from visitlens.sources.store import checkpoint_table
 
 ID_COLUMNS = ("fullVisitorId", "visitId", "visitStartTime")
 CALENDAR_PARTS = ("year", "month", "day", "weekday", "weekofyear")
 UNIQUE_VISITOR_PARTS = ("month", "day", "weekday", "weekofyear")
 
 
+def _stored(stats: DataFrame) -> DataFrame:
+    """Aggregate once: several joins read the stored result, whose size Spark then knows."""
+    return checkpoint_table(stats, fresh_path(stats.sparkSession, "group-stats"))
+
+
 def log_counters(clean: DataFrame, revenue_target: str | None = None) -> DataFrame:
     """Replace visitNumber, hits and page views by ln(1 + x) (null as 0)."""
     cols = {c: log1p_filled(c) for c in ("visitNumber", HITS, PAGEVIEWS) if c in clean.columns}
@@ -69,7 +76,7 @@ def add_unique_visitor_counts(df: DataFrame, parts=UNIQUE_VISITOR_PARTS,
 
     ``source`` (default ``df``) is the table the counts are taken from.
     """
-    counts = unique_visitors_by_part(df if source is None else source, parts, visitor)
+    counts = _stored(unique_visitors_by_part(df if source is None else source, parts, visitor))
     out = df
     for p in parts:
         # At most 53 values per part: a bounded broadcast.
@@ -134,7 +141,7 @@ def add_keyed_stats(df: DataFrame, source: DataFrame | None = None, specs=KEYED_
     """Domain, day, region and country statistics from a single grouping-sets aggregate.
 
     One scan and one shuffle compute the sums, counts and means for every
-    key; each key's rows are then picked out of that one result and joined
+    key; each key's rows are then picked out of that stored result and joined
     back. A null key matches nothing, so its rows get null statistics.
     """
     src = df if source is None else source
@@ -144,7 +151,7 @@ def add_keyed_stats(df: DataFrame, source: DataFrame | None = None, specs=KEYED_
     for m in measures:
         aggs += [F.sum(m).alias(f"__sum_{m}"), F.count(m).cast("bigint").alias(f"__count_{m}"),
                  F.avg(m).alias(f"__mean_{m}")]
-    combined = src.groupingSets([[k] for k in keys], *keys).agg(*aggs)
+    combined = _stored(src.groupingSets([[k] for k in keys], *keys).agg(*aggs))
     out = df
     for i, (key, suffix, ms, names) in enumerate(specs):
         cols = [F.col(f"__{n}_{m}").alias(f"{n}_{m.replace('totals_', '')}_per_{suffix}") for m in ms for n in names]
@@ -174,6 +181,7 @@ def add_visitor_stats(df: DataFrame, visitor: str = VISITOR_ID, with_global_rati
     totals = visitor_totals(df if source is None else source, visitor)
     if not with_global_ratio:
         return df.join(totals.drop("__rows"), visitor, "left")
+    totals = _stored(totals)
     means = totals.agg(
         ratio(F.sum(F.col("__rows") * F.col("user_pageviews_sum")), F.sum("__rows")).alias("__pv_mean"),
         ratio(F.sum(F.col("__rows") * F.col("user_hits_sum")), F.sum("__rows")).alias("__hits_mean"),
