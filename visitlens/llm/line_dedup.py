@@ -59,8 +59,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _word_sets(docs: DataFrame, threshold: float) -> DataFrame:
     """Each line with words: the hash and size of its set, a summary with the parity of 64 kinds of words, and its prefix."""
-    sets = (_lines(docs).withColumn("ordered", _ordered(_words(F.col("line")), word_ranks(docs)))
-            .withColumn("n", F.size("ordered")).where("n > 0"))
+    # Lines without words go first: a filter on the sets themselves would build each set twice.
+    sets = (_lines(docs).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+            .withColumn("ordered", _ordered(_words(F.col("line")), word_ranks(docs))).withColumn("n", F.size("ordered")))
     prefix = F.col("n") - F.ceil(F.col("n") * threshold - 1e-9).cast("int") + 1
     return sets.select(
         F.struct("key", "line_no").alias("at"), F.xxhash64("ordered").alias("set_hash"), F.hash("ordered").alias("set_check"), "n",
