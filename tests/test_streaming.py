@@ -30,7 +30,9 @@ def test_visitor_revenue_stream_matches_batch(spark, sf001):
     source, target, ckpt = (os.path.join(work, n) for n in ("in", "out", "ckpt"))
     read_export(spark, sf001, "visit_log").repartition(3).write.parquet(source)
     sessions.visitor_revenue_stream(spark, source, target, ckpt, files_per_batch=1).awaitTermination()
-    got = {r.fullVisitorId: r.revenue_sum for r in sessions.current_visitor_revenue(spark, target).collect()}
+    stored = sessions.current_visitor_revenue(spark, target).collect()
+    got = {r.fullVisitorId: r.revenue_sum for r in stored}
+    assert len(stored) == len(got)
     raw = read_export(spark, sf001, "visit_log")
     rev = F.coalesce(F.get_json_object("totals", "$.transactionRevenue").cast("double"), F.lit(0.0))
     want = {r[0]: r[1] for r in raw.groupBy("fullVisitorId").agg(F.sum(rev)).collect()}

@@ -77,35 +77,41 @@ def daily_profile_stream(spark: SparkSession, source_dir: str, target_dir: str,
     return _run(writer, available_now, interval)
 
 
-def _append_batch_changes(path: str):
+def _upsert_each_batch(path: str, buckets: int):
+    """Replace the rows of changed visitors in a table partitioned by a hash of the visitor.
+
+    Only the buckets with a change are rewritten. The rows hold totals, not differences, so
+    a batch that is replayed after a failure leaves the same table.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each batch's changed rows go to their own batch folder, replaced if
-        # the batch is replayed after a failure.
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}")
+        changed = batch.withColumn("bucket", F.pmod(F.hash(VISITOR_ID), F.lit(buckets))).persist()
+        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
+        changed.limit(0).write.mode("ignore").partitionBy("bucket").parquet(path)
+        before = batch.sparkSession.read.schema(changed.schema).parquet(path).where(F.col("bucket").isin(touched))
+        merged = before.join(changed, before[VISITOR_ID].eqNullSafe(changed[VISITOR_ID]), "left_anti").unionByName(changed)
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(path))
+        changed.unpersist()
     return write
 
 
 def visitor_revenue_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
                            files_per_batch: int | None = None, available_now: bool = True,
-                           interval: str = "1 minute") -> StreamingQuery:
-    """Running revenue total per visitor, upserted as sessions arrive.
+                           interval: str = "1 minute", buckets: int = 32) -> StreamingQuery:
+    """Running revenue total per visitor and its log, upserted as sessions arrive.
 
-    The state store keeps one running sum per visitor (partitioned across
-    the cluster); each batch emits only the visitors it changed, written as
-    that batch's slice of the result table. ``current_visitor_revenue``
-    reads the latest value of each visitor.
+    The state store keeps one running sum per visitor, partitioned across the cluster. Each
+    batch emits only the visitors it changed; the result table has one row per visitor.
+    Choose ``buckets`` so that one holds some hundred megabytes; a table keeps its number.
     """
     rows = session_stream(spark, source_dir, files_per_batch)
     cleaned = clean_sessions(rows, records=documented_records())
-    totals = cleaned.groupBy(VISITOR_ID).agg(F.sum(REVENUE).alias("revenue_sum"))
+    totals = cleaned.groupBy(VISITOR_ID).agg(F.sum(REVENUE).alias("revenue_sum")).withColumn("log_revenue", F.log1p("revenue_sum"))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_append_batch_changes(target_dir)))
+              .foreachBatch(_upsert_each_batch(target_dir, buckets)))
     return _run(writer, available_now, interval)
 
 
 def current_visitor_revenue(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Latest running total of each visitor in the upserted result table."""
-    log = spark.read.parquet(target_dir)
-    latest = log.groupBy(VISITOR_ID).agg(F.max_by("revenue_sum", "batch_id").alias("revenue_sum"))
-    return latest.select(VISITOR_ID, "revenue_sum", F.log1p("revenue_sum").alias("log_revenue"))
+    """The stored running total of each visitor."""
+    return spark.read.parquet(target_dir).select(VISITOR_ID, "revenue_sum", "log_revenue")
