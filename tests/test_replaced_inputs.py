@@ -42,6 +42,17 @@ def test_results_of_two_exports_live_side_by_side(spark, exports):
     assert first.count() == 50 and prepared.count() == 100
 
 
+def test_csv_exports_give_the_rows_of_parquet_exports(spark, exports, tmp_path):
+    folder = exports("tables", 70)
+    for table in ("visit_log", "visit_log_test"):
+        (spark.read.parquet(f"{folder}/{table}.parquet").write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(str(tmp_path / "csv" / f"{table}.csv")))
+    want, got = (cleaning_jobs.prepare_tables(spark, f) for f in (folder, str(tmp_path / "csv")))
+    assert got.schema == want.schema and got.count() == 140
+    assert got.exceptAll(want).isEmpty()
+
+
 def test_ids_keep_outer_spaces_and_nulls(spark, tmp_path):
     ids = spark.createDataFrame([(" 007 ", 1.0), ("007", 2.0)], "fullVisitorId string, p double")
     lines = spark.read.text(write_predictions(ids, str(tmp_path / "p"), single_file=True)).collect()

@@ -38,15 +38,15 @@ def stage_key(*parts) -> str:
 
 def files_version(spark: SparkSession, *paths: str) -> str:
     """Changes whenever a file is added, removed or replaced, under the same name too."""
-    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = spark.read.parquet(*paths).select(file.alias("file")).distinct()
-    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()))
+    # Only the files' names, sizes and times are read, whatever their format.
+    files = spark.read.format("binaryFile").load(list(paths))
+    file = F.xxhash64("path", "length", "modificationTime")
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.bit_xor(file)).first()))
 
 
 def exports_version(spark: SparkSession, tables_dir: str) -> str:
     """The version of all session exports that a folder has."""
-    paths = [table_path(tables_dir, name) for name in (TRAIN, TEST, UNLABELED)]
-    return "|".join(files_version(spark, p) for p in paths if exists(spark, p))
+    return files_version(spark, table_path(tables_dir, f"{{{TRAIN},{TEST},{UNLABELED}}}", "{parquet,csv}"))
 
 
 def output_path(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:

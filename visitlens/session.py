@@ -65,5 +65,5 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
+def table_path(tables_dir: str, name: str, kind: str = "parquet") -> str:
+    return os.path.join(tables_dir, f"{name}.{kind}")

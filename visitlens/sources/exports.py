@@ -1,11 +1,13 @@
-"""Read the raw session exports with a declared schema."""
+"""Read the raw session exports, Parquet or CSV, with a declared schema."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.schema import RAW_SCHEMA, RAW_SCHEMA_OLD_LAYOUT
 from visitlens.session import configure, table_path
+from visitlens.sources.csv_scan import read_session_csv
 
 TRAIN = "visit_log"
 TEST = "visit_log_test"
@@ -15,7 +17,10 @@ _LAYOUTS = {TRAIN: RAW_SCHEMA, TEST: RAW_SCHEMA, UNLABELED: RAW_SCHEMA_OLD_LAYOU
 
 
 def read_export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw export as stored in Parquet, read with its declared schema.
+    """One raw export, read with its declared schema.
+
+    A folder without ``<name>.parquet`` is searched for ``<name>.csv``, a headered file or a
+    folder of them.
 
     Declaring the schema keeps the visitor id as text and makes a file with
     other column types fail at read time instead of being silently coerced.
@@ -24,11 +29,13 @@ def read_export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     export keeps its splits and is never shuffled for this.
     """
     configure(spark)
-    reader = spark.read
-    schema = _LAYOUTS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(tables_dir, name))
+    schema = _LAYOUTS[name]
+    try:
+        df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = read_session_csv(spark, table_path(tables_dir, name, "csv"), schema)
     try:
         cores = spark.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
