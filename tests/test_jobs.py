@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from visitlens.operators import profiling
-from visitlens.plans import cleaning_jobs
+from visitlens.plans import cleaning_jobs, feature_jobs
 from visitlens.sources.exports import read_export
 from visitlens.streaming import sessions
 
@@ -41,3 +41,19 @@ def test_daily_stream_matches_batch_profile(spark, sf001):
     got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     batch = cleaning_jobs.daily_profile(spark, sf001).filter(F.col("dataset") == "train").drop("dataset")
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_constant_training_columns_leave_the_later_export(spark, sf001):
+    kept, later = cleaning_jobs.drop_constant_columns(spark, sf001), cleaning_jobs.clean(spark, sf001, "visit_log_test")
+    gone = set(later.columns) - set(kept.columns)
+    assert {"socialEngagementType", "totals_visits", "geoNetwork_cityId", "device_screenResolution"} <= gone
+    assert not gone & {"fullVisitorId", "totals_hits", "device_isMobile"}
+    assert kept.exceptAll(later.select(kept.columns)).isEmpty() and kept.count() == later.count()
+
+
+def test_selected_features_follow_the_feature_table(spark, sf001):
+    rows = [r.feature for r in feature_jobs.select_features(spark, sf001).orderBy("position").collect()]
+    left_out = {"visitNumber", "date", "fullVisitorId", "sessionId", "visitId", "visitStartTime", "totals_transactionRevenue",
+                "trafficSource_referralPath", "trafficSource_campaignCode"}
+    assert rows == [c for c in feature_jobs.full_features(spark, sf001).columns if c not in left_out]
+    assert rows[0] == "channelGrouping" and rows[-1] == "user_hits_to_region"

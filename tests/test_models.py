@@ -5,7 +5,10 @@ import math
 from pyspark.sql import functions as F
 
 from visitlens.ml.boosting import BoostParams
+from visitlens.ml import metrics
+from visitlens.operators import splits
 from visitlens.plans import model_jobs
+from visitlens.sources.exports import read_export
 
 SMALL = BoostParams(max_trees=6, patience=2, first_fit=2, min_rows_per_leaf=5)
 
@@ -50,8 +53,6 @@ def test_revenue_job_rolls_up_per_visitor_and_names_files(spark, sf001):
     import re
     import tempfile
 
-    from visitlens.sources.exports import read_export
-
     out = tempfile.mkdtemp(prefix="revenue-test-")
     result = model_jobs.revenue_cv_job(spark, sf001, out_dir=out, params=SMALL).collect()
     visitors = read_export(spark, sf001, "visit_log_test").select("fullVisitorId").distinct().count()
@@ -60,3 +61,38 @@ def test_revenue_job_rolls_up_per_visitor_and_names_files(spark, sf001):
     names = os.listdir(out)
     for variant in ("usergroup", "kfolds"):
         assert any(re.fullmatch(rf"lgb_{variant}_\d+\.\d{{5}}_st_\d+\.\d{{5}}_\d{{8}}_\d{{6}}", n) for n in names)
+
+
+def test_backtest_predicts_every_visitor_of_the_later_window_once(spark, sf001, tmp_path):
+    rows = model_jobs.timeslice_backtest(spark, sf001, str(tmp_path), SMALL).collect()
+    window = splits.window_filter(read_export(spark, sf001, "visit_log"), *model_jobs.TARGET)
+    assert sorted(r.fullVisitorId for r in rows) == sorted(r[0] for r in window.select("fullVisitorId").distinct().collect())
+    assert rows and all(r.predictedLogRevenue >= 0 for r in rows)
+    scores = spark.read.parquet(str(tmp_path / "target_scores")).collect()
+    assert len(scores) == 10 and all(r.rmse > 0 for r in scores)
+    assert any(p.name.startswith("lgb_timeslice_") for p in tmp_path.iterdir())
+
+
+def test_holdout_model_predicts_later_and_unlabeled_sessions(spark, sf001, tmp_path):
+    rows = model_jobs.gbt_holdout(spark, sf001, SMALL).collect()
+    later = read_export(spark, sf001, "visit_log").where("date > 20170531").count()
+    unlabeled = read_export(spark, sf001, "visit_log_unlabeled")
+    assert sum(r.dataset == "validation" for r in rows) == later
+    assert sum(r.dataset == "test" for r in rows) == unlabeled.count()
+    assert all(math.isfinite(r.prediction) for r in rows)
+    visitors = {r.fullVisitorId: r.PredictedLogRevenue
+                for r in model_jobs.baseline_holdout_job(spark, sf001, str(tmp_path), SMALL).collect()}
+    want = dict.fromkeys((r[0] for r in unlabeled.select("fullVisitorId").collect()), 0.0)
+    for r in rows:
+        if r.dataset == "test":
+            want[r.fullVisitorId] += math.expm1(max(r.prediction, 0))
+    assert visitors.keys() == want.keys()
+    assert all(abs(visitors[v] - math.log1p(total)) < 1e-6 for v, total in want.items())
+
+
+def test_visitor_rmse_sums_before_taking_logs(spark):
+    rows = [("a", 1.0, 5.0), ("a", -3.0, None), ("b", 0.5, 0.0), ("b", 0.5, 2.0), (None, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "fullVisitorId string, p double, revenue double")
+    got = metrics.visitor_rmse(df, "p", "revenue").first()
+    errors = [math.log1p(5) - 1.0, math.log1p(2) - math.log1p(2 * math.expm1(0.5)), 0.0]
+    assert got.visitors == 3 and abs(got.rmse - math.sqrt(sum(e * e for e in errors) / 3)) < 1e-12

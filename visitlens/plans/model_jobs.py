@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from visitlens.functions.columns import clip_at_zero, log1p_filled
 from visitlens.ml import importance, metrics
@@ -22,7 +21,7 @@ from visitlens.operators import encoding, profiling, splits
 from visitlens.operators.cleaning import drop_listed
 from visitlens.plans import feature_jobs
 from visitlens.plans.cleaning_jobs import flat, staged_clean
-from visitlens.plans.stages import exports_version, output_path, stage_key
+from visitlens.plans.stages import exists, exports_version, output_path, stage_key
 from visitlens.schema import VISITOR_ID
 from visitlens.session import configure, job_path
 from visitlens.sources.exports import TRAIN, UNLABELED
@@ -38,19 +37,11 @@ def _key(*parts) -> str:
     return stage_key(*parts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def matrices(spark: SparkSession, tables_dir: str):
     """Encoded train/test matrices (stored once per input location)."""
     root = job_path(spark, "model_matrices", _key(exports_version(spark, tables_dir)))
     meta = f"{root}/columns"
-    if not _exists(spark, meta):
+    if not exists(spark, meta):
         mats, feats, coded = feature_jobs.model_matrices(spark, tables_dir)
         for name, m in mats.items():
             write_table(m, f"{root}/{name}")
@@ -69,7 +60,7 @@ def fold_models(spark: SparkSession, data: DataFrame, name: str, key: str,
     """
     root = job_path(spark, "fold_models", f"{name}-{key}")
     summary = f"{root}/best_trees"
-    if not _exists(spark, summary):
+    if not exists(spark, summary):
         fitted = fit_folds(data, list(folds), params)
         for f, fm in fitted.items():
             fm.model.write().overwrite().save(f"{root}/fold{f}")
@@ -194,11 +185,11 @@ HISTORY = ("2017-05-01 00:00:00", "2017-10-15 00:00:00")
 TARGET = ("2017-12-01 00:00:00", "2018-01-31 00:00:00")
 
 
-def timeslice_backtest(spark, tables_dir, out_dir: str | None = None):
+def timeslice_backtest(spark, tables_dir, out_dir: str | None = None, params: BoostParams = CV_PARAMS):
     """Fit grouped-fold models on a history window and predict a later window per visitor."""
     configure(spark)
     out_dir = out_dir or output_path(spark, "timeslice_backtest", tables_dir)
-    key = _key(exports_version(spark, tables_dir), CV_PARAMS, "timeslice")
+    key = _key(exports_version(spark, tables_dir), params, "timeslice")
     features = feature_jobs.full_features(spark, tables_dir, TRAIN)
     constants = profiling.constant_columns(staged_clean(spark, tables_dir, TRAIN))
     features = drop_listed(features, constants)
@@ -212,7 +203,7 @@ def timeslice_backtest(spark, tables_dir, out_dir: str | None = None):
     target = splits.window_filter(table, *TARGET)
     folds = splits.group_folds(history, FOLDS)
     data = persist(assemble(history.join(folds, VISITOR_ID), feats, keep=[*IDS, LABEL, "fold"]))
-    models, _ = fold_models(spark, data, "timeslice", key)
+    models, _ = fold_models(spark, data, "timeslice", key, params)
     visitors, report = _score_and_roll_up(assemble(target, feats, keep=[*IDS, LABEL]), models, LABEL)
     report = report.cache()
     write_table(report, f"{out_dir}/target_scores")
@@ -243,7 +234,7 @@ HOLDOUT_PARAMS = BoostParams(learning_rate=0.1, max_trees=1000, patience=100, ma
                              min_rows_per_leaf=100, feature_fraction="0.5")
 
 
-def baseline_model(spark, tables_dir):
+def baseline_model(spark, tables_dir, params: BoostParams = HOLDOUT_PARAMS):
     """Encoded baseline tables and the early-stopped holdout model (stored once)."""
     train = flat(spark, tables_dir, TRAIN)
     test = flat(spark, tables_dir, UNLABELED)
@@ -253,7 +244,7 @@ def baseline_model(spark, tables_dir):
     cats = [c for c in BASELINE_CATEGORICAL if c in train.columns]
     nums = [c for c in BASELINE_NUMERIC if c in train.columns]
     dictionary = encoding.label_dictionary([train, test], cats)
-    key = _key(exports_version(spark, tables_dir), HOLDOUT_PARAMS, "baseline")
+    key = _key(exports_version(spark, tables_dir), params, "baseline")
     root = job_path(spark, "baseline", key)
 
     def shape(t, with_label):
@@ -267,24 +258,24 @@ def baseline_model(spark, tables_dir):
     feats = [*cats, *nums]
     flagged = splits.holdout_flag(enc_train).withColumn("fold", F.col("is_validation").cast("int"))
     data = persist(assemble(flagged, feats, keep=[*IDS, LABEL, "fold"]))
-    models, best = fold_models(spark, data, "baseline", key, HOLDOUT_PARAMS, folds=[1])
+    models, best = fold_models(spark, data, "baseline", key, params, folds=[1])
     return models[1][0], data, enc_test, feats, best
 
 
-def gbt_holdout(spark, tables_dir):
+def gbt_holdout(spark, tables_dir, params: BoostParams = HOLDOUT_PARAMS):
     """Validation and scoring sessions predicted by the early-stopped holdout model."""
-    model, data, enc_test, feats, _ = baseline_model(spark, tables_dir)
+    model, data, enc_test, feats, _ = baseline_model(spark, tables_dir, params)
     valid = model.copy().setPredictionCol("prediction").transform(data.filter(F.col("fold") == 1))
     test = model.copy().setPredictionCol("prediction").transform(assemble(enc_test, feats, keep=IDS))
     return (valid.select(F.lit("validation").alias("dataset"), *IDS, "prediction")
             .unionByName(test.select(F.lit("test").alias("dataset"), *IDS, "prediction")))
 
 
-def baseline_holdout_job(spark, tables_dir, out_dir: str | None = None):
+def baseline_holdout_job(spark, tables_dir, out_dir: str | None = None, params: BoostParams = HOLDOUT_PARAMS):
     """Baseline job: holdout model, validation visitor RMSE, scoring-export predictions."""
     configure(spark)
     out_dir = out_dir or output_path(spark, "baseline_holdout", tables_dir)
-    model, data, enc_test, feats, _ = baseline_model(spark, tables_dir)
+    model, data, enc_test, feats, _ = baseline_model(spark, tables_dir, params)
     valid = model.copy().setPredictionCol("prediction").transform(data.filter(F.col("fold") == 1))
     valid = valid.withColumn("__revenue", F.expm1(F.col(LABEL)))
     write_table(metrics.visitor_rmse(valid, "prediction", "__revenue"), f"{out_dir}/validation_visitor_rmse")
