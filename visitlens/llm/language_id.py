@@ -106,18 +106,19 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    texts = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).collect()}
+    languages = tuple(sorted(texts))
+    if len(languages) << BUCKET_BITS > MAX_MATRIX:
+        raise ValueError(f"{len(languages)} languages make a matrix too large to broadcast")
+    # One row per language, of which there are few, so no text is shuffled.
+    sizes = rows.sparkSession.createDataFrame(list(texts.items()), "lang string, texts long")
     parts = 1 << 20
-    read = rows.join(sizes, "lang").where(
+    read = rows.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("key"), F.lit(parts)) < F.lit(texts_per_language) / F.col("texts") * parts)
     counts = (read.select("lang", "text").mapInPandas(_count_ngrams, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    texts = {r["lang"]: r["texts"] for r in sizes.collect()}
-    languages = tuple(sorted(texts))
-    if len(languages) << BUCKET_BITS > MAX_MATRIX:
-        raise ValueError(f"{len(languages)} languages make a matrix too large to broadcast")
     found = np.zeros(((1 << BUCKET_BITS) + 1, len(languages)))
-    table = counts.toPandas()  # at most one row per bucket and language, bounded just above
+    table = counts.toPandas()  # at most one row per bucket and language, bounded above
     found[table["bucket"].to_numpy(dtype=np.int64),
           [languages.index(x) for x in table["lang"]]] = table["n"].to_numpy(dtype=float)
     smoothed = found[:-1] + 0.5
