@@ -128,10 +128,12 @@ def _surrogate(secret: str) -> Column:
 
     def name(script: str) -> Column:
         syllables, women, men = (F.array(*map(F.lit, x.split())) for x in SYLLABLES[script])
-        part = [F.element_at(syllables, F.conv(F.substring(drawn, i, 1), 16, 10).cast("int") + 1) for i in range(1, 5)]
-        last = F.conv(F.substring(drawn, 7, 1), 16, 10).cast("int") % 2 + 1
+        # Every attempt has sixteen times the names of the one before, so free ones never run out.
+        places = F.sequence(F.lit(2), F.col("attempt") + 5)
+        parts = F.transform(places, lambda i: F.element_at(syllables, F.conv(F.substr(drawn, i, F.lit(1)), 16, 10).cast("int") + 1))
+        last = F.conv(F.substring(drawn, 1, 1), 16, 10).cast("int") % 2 + 1
         end = F.when(F.col("kind") == "woman", F.element_at(women, last)).otherwise(F.element_at(men, last))
-        return F.concat(*part, end)
+        return F.concat(F.array_join(parts, ""), end)
 
     return (F.when(F.col("kind") == "email", F.concat(F.substring(letters, 1, 12), F.lit("@example.org")))
             .when(F.col("kind") == "phone", F.concat(country, national))
