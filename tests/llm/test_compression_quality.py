@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 from collections import Counter
@@ -39,5 +40,28 @@ def test_noise_and_repetition_go_and_prose_stays():
     assert found["kept"].tolist() == [True, True, False, False, False]
 
 
+def test_noise_and_templates_inside_short_documents_go():
+    # Noise and prose made up for the test; the prose has as many words as a language's common ones.
+    rng = random.Random(7)
+
+    def prose(letters, size):
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(900)]
+        return " ".join(rng.choices(words, [1 / (i + 1) for i in range(900)], k=size))[:size]
+
+    def noise(size):
+        return " ".join(base64.b64encode(rng.randbytes(57)).decode() for _ in range(size // 77 + 1))[:size]
+
+    def spaced_hex(size):
+        return " ".join(rng.randbytes(32).hex() for _ in range(size // 65 + 1))[:size]
+
+    latin, template = "etaoinshrdlucmfwyp", "".join(
+        f"Item {rng.randrange(10**6)} costs {rng.randrange(10**4)} today, so order it from our shop number {rng.randrange(10**4)} now. "
+        for _ in range(90))
+    texts = [prose(latin, 6000) + noise(5000), prose(latin, 4000) + template[:7000], noise(2500), noise(8400), spaced_hex(20_000), spaced_hex(84_000)]
+    assert not compression_quality.assess(texts)["kept"].any()
+    clean = [prose(letters, size) for letters in (latin, "оеаинтсрвлкмдпуя") for size in (300, 1000, 3000, 11_000)]
+    assert compression_quality.assess(clean)["kept"].all()
+
+
 def test_an_empty_table(corpus):
     assert corpus([]).select(compression_quality.quality()).count() == 0
