@@ -16,6 +16,13 @@ from visitlens.llm.storage import stored
 
 #: Least probability of the best language for a document to stay.
 LEAST_SCORE = 0.5
+#: Column that tells rows apart inside a stage, as document ids may be null or repeat.
+ROW = "corpus_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number in ``ROW``, stored so that it stays the same wherever it is read."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,15 +35,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that an earlier line nearly equals, and documents of which nothing is left."""
-    left = line_dedup.without_repeated_lines(docs)
+    left = line_dedup.without_repeated_lines(numbered(docs), key=ROW)
     return (left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = ngram_join.similar_documents(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies, that with the smallest id; of its repeated rows, the first."""
+    rows = numbered(docs)
+    groups = ngram_join.similar_documents(rows, key=ROW).select(ROW, "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = (groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("class_id").agg(F.min(order).alias("first"))
+            .select(F.col(f"first.{ROW}").alias(ROW)))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,8 +55,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A document of which the mix takes a part only, one per source at most, counts as taken.
     """
-    taken = source_mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("size")).alias("times"))
-    return (docs.join(taken, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    rows = numbered(docs)
+    taken = source_mixing.mix_sources(rows, key=ROW).where("taken > 0").select(ROW, F.ceil(F.col("taken") / F.col("size")).alias("times"))
+    return (rows.join(taken, ROW).withColumn("times", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
             .select(docs.columns))
 
 
