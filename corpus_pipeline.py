@@ -26,8 +26,13 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or of no clear language; fill in missing language labels."""
+    """Drop documents without letters or of no clear language; fill in missing language labels.
+
+    Without any labelled text no language can be learned; then every document with letters stays.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found_language", language_id.language_of(model)).where(
         (F.col("found_language.lang_pred") != language_id.UNKNOWN) & (F.col("found_language.score") >= LEAST_SCORE))
     return found.withColumn("lang", F.coalesce("lang", "found_language.lang_pred")).select(docs.columns)

@@ -24,6 +24,11 @@ def test_repeated_and_null_ids_neither_multiply_nor_vanish(spark, corpus):
     assert {r["text"] for r in mixed} == set(texts) and max(r["count"] for r in mixed) <= 2 * 21
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark, corpus):
+    docs = corpus(["some words", "12 34", None], langs=[None] * 3)
+    assert [r["text"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["some words"]
+
+
 def test_an_empty_corpus(spark, corpus):
     docs = corpus([]).select("doc_id", "text", "lang", "source", "n_chars")
     for _, stage in corpus_pipeline.STAGES:
