@@ -22,6 +22,16 @@ def test_packed_ids_round_trip(ids, step):
     assert set(bounds[:-1]) <= set(starts)
 
 
+def test_each_block_decodes_alone():
+    ids = np.arange(3000, dtype=np.uint64)
+    ids[::500] += np.uint64(1 << 62)
+    bounds = np.append(np.arange(0, 3000, token_store.BLOCK), 3000)
+    words, starts, escapes = token_store.pack(ids, bounds)
+    blocks = np.searchsorted(starts, bounds[:-1])
+    for n, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        assert token_store.block_ids(words.tobytes(), blocks, escapes.tobytes(), n).tolist() == ids[a:b].tolist()
+
+
 def test_small_ids_take_few_words():
     words, _, _ = token_store.pack(np.ones(600, dtype=np.uint64), np.array([0, 600]))
     assert len(words) == 10

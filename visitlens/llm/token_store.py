@@ -2,7 +2,7 @@
 
 The top four bits of a word select how many ids it holds and how wide each is; the first
 id lies in the lowest bits. An id of 60 bits or more is written as an escape: selector 0
-with a position in a list of full ids beside the words. Every ``BLOCK`` ids a new word
+with the id's position in the text's list of full ids beside the words. Every ``BLOCK`` ids a new word
 begins, and the positions of those words are kept, so any block can be decoded alone.
 
 Rows lie in Parquet files in ascending key order: one row per text with its words, its
@@ -12,7 +12,7 @@ block positions and its place among the ids of its part.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -68,6 +68,7 @@ def pack(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
         count, bits = SELECTORS[s]
         of = np.flatnonzero(chosen == s)
         if s == ESCAPE:
+            words[of] = np.arange(len(of), dtype=np.uint64)
             continue
         for k in range(count):
             words[of] |= ids[starts[of] + k] << np.uint64(k * bits)
@@ -83,7 +84,7 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
         count, bits = SELECTORS[s]
         of = np.flatnonzero(selector == s)
         if s == ESCAPE:
-            ids[ends[of] - 1] = escapes[:len(of)]
+            ids[ends[of] - 1] = escapes[words[of].astype(np.int64)]
             continue
         for k in range(count):
             ids[ends[of] - count + k] = (words[of] >> np.uint64(k * bits)) & np.uint64((1 << bits) - 1)
@@ -129,7 +130,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, k
                 lengths = np.diff(bounds)
                 words, starts, escapes = pack(ids, np.append(_block_starts(bounds), bounds[-1]))
                 cut = np.searchsorted(starts, bounds)
-                escaped = np.searchsorted(np.flatnonzero(words >> np.uint64(60) == ESCAPE), cut)
+                at = np.flatnonzero(words >> np.uint64(60) == ESCAPE)
+                escaped = np.searchsorted(at, cut)
+                words[at] -= np.repeat(escaped[:-1], np.diff(escaped)).astype(np.uint64)
                 yield pd.DataFrame({
                     "part": part, "key": batch["key"].iloc[first:first + len(lengths)].array,
                     "start_in_part": start + bounds[:-1], "n_tokens": lengths,
@@ -166,6 +169,12 @@ def ids_of(words: bytes, escapes: bytes) -> np.ndarray:
     return unpack(np.frombuffer(words, dtype=np.uint64), np.frombuffer(escapes, dtype=np.uint64))
 
 
+def block_ids(words: bytes, blocks: Sequence[int], escapes: bytes, block: int) -> np.ndarray:
+    """Decode one block of a stored row: its ids from place ``block * BLOCK`` on, ``BLOCK`` at most."""
+    end = blocks[block + 1] if block + 1 < len(blocks) else len(words) // 8
+    return unpack(np.frombuffer(words, dtype=np.uint64)[blocks[block]:end], np.frombuffer(escapes, dtype=np.uint64))
+
+
 def token_digests(stored: DataFrame) -> DataFrame:
     """Decode every stored row; return its key, start, number of ids, and their CRC-32 as 32-bit little-endian integers."""
     def digest(words: pd.Series, escapes: pd.Series) -> pd.DataFrame:
