@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 from collections import Counter
@@ -5,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from visitlens.llm import segmentation, token_counts
+from visitlens.llm import queries, segmentation, token_counts
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -75,5 +76,13 @@ def test_a_text_with_few_segmentations_gives_all():
     assert [s[3] for s in found] == [0.0] and len(found) == 1
 
 
+def test_the_query_decodes_what_it_sampled(spark, corpus, tmp_path):
+    texts = ["two words", " é\n中 ", "", None]
+    corpus(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert {(r["doc_id"], r["decoded_md5"]) for r in rows} == {
+        (i, hashlib.md5((t or "").encode()).hexdigest()) for i, t in enumerate(texts)}
+
+
 def test_an_empty_table(corpus):
     assert segmentation.segmentations(corpus([]), FILE).count() == 0

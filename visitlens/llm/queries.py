@@ -86,8 +86,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two distinct random segmentations of every document into vocabulary pieces."""
-    return segmentation.segmentations(documents(spark, tables_dir), tokenizer_path("piece_bpe_32k.model"))
+    """Two distinct random segmentations of every document into vocabulary pieces, each with the MD5 of the text it decodes to."""
+    return segmentation.segmentations(documents(spark, tables_dir), tokenizer_path("piece_bpe_32k.model"), digests=True)
 
 
 def surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ drawn for all words at once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -363,32 +364,44 @@ def _sample_slice(keys: Sequence[object], texts: list[str], table: LatticeTable,
 
 def decode(ids: Sequence[Sequence[int]], model_file: str) -> list[str]:
     """The texts that these ids spell."""
-    return processor(model_file).decode([list(map(int, x)) for x in ids], num_threads=1)
+    model, texts = processor(model_file), []
+    # Python's integers take many times the room of an array's, so only a few texts' are held at once.
+    for i in range(0, len(ids), 50):
+        texts += model.decode([list(map(int, x)) for x in ids[i:i + 50]], num_threads=1)
+    return texts
 
 
-def segmentations(docs: DataFrame, model_file: str, k: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
+def segmentations(docs: DataFrame, model_file: str, k: int = 2, key: str = "doc_id", text: str = "text",
+                  digests: bool = False) -> DataFrame:
     """Up to ``k`` distinct segmentations of every whole text, in sampled order.
 
     Returns the key, ``sample`` (0 for the first), ``ids``, ``log_prob`` (of the segmentation)
     and ``log_inclusion`` (log probability that a sample of this size holds it, given the
     largest perturbed value left out). A text with fewer segmentations gives all of them; an
     empty or null one gives one without ids. Rows that repeat a key and text repeat its samples.
+    With ``digests``, each segmentation is decoded again and ``decoded_md5`` is the MD5 of the text it spells.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
+    def table(held: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame(held, columns=["key", "sample", "ids", "log_prob", "log_inclusion"])
+        if digests:
+            found["decoded_md5"] = [hashlib.md5(t.encode()).hexdigest() for t in decode(found["ids"].tolist(), model_file)]
+        return found
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, texts, held, size = batch["key"].tolist(), batch["text"].tolist(), [], 0
             for name, samples in zip(keys, sample(keys, texts, model_file, k), strict=True):
                 held += [(name, *s) for s in samples]
                 size += sum(len(s[1]) for s in samples)
-                if size > 2_000_000:
-                    yield pd.DataFrame(held, columns=["key", "sample", "ids", "log_prob", "log_inclusion"])
+                if size > 500_000:
+                    yield table(held)
                     held, size = [], 0
             if held:
-                yield pd.DataFrame(held, columns=["key", "sample", "ids", "log_prob", "log_inclusion"])
+                yield table(held)
 
-    return rows.mapInPandas(encode, f"key {rows.schema['key'].dataType.simpleString()}, {FIELDS}").withColumnRenamed("key", key)
+    return rows.mapInPandas(encode, f"key {rows.schema['key'].dataType.simpleString()}, {FIELDS}" + ", decoded_md5 string" * digests).withColumnRenamed("key", key)
 
 
 def decoded(model_file: str, ids: str | Column = "ids") -> Column:
