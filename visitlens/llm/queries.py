@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from visitlens.llm import (
     compression_quality,
+    filter_audit,
+    fingerprints,
     language_id,
     line_dedup,
     ngram_join,
     segmentation,
+    source_divergence,
     source_mixing,
     stream_dedup,
     token_counts,
@@ -103,3 +106,19 @@ def surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     return line_dedup.without_repeated_lines(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's similarity fingerprint and the group that links between fingerprints lead to."""
+    return fingerprints.fingerprint_components(documents(spark, tables_dir))
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each language's sources lies apart, and the terms that set each source apart."""
+    return source_divergence.source_divergence(documents(spark, tables_dir))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, in each language, with the good and toxic documents among it."""
+    labels = configure(spark).read.parquet(table_path(tables_dir, "labels"))
+    return filter_audit.filter_interactions(documents(spark, tables_dir), labels)
