@@ -155,10 +155,11 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     count each time.
     """
     rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for n, c in (("lang", lang), ("source", source), ("text", text))])
-    counts = stored(rows.mapInPandas(_count_terms, "lang string, source string, term string, n long, documents long")
-                    .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("held")).where(F.col("held") >= LEAST_DOCUMENTS)
-    kept = stored(counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "n"), "kept-terms")
+    # Dealt by term once: the sums per source and the number of documents per language need no other shuffle.
+    counts = (rows.mapInPandas(_count_terms, "lang string, source string, term string, n long, documents long")
+              .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
+    held = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    kept = stored(counts.withColumn("held", held).where(F.col("held") >= LEAST_DOCUMENTS).select("lang", "source", "term", "n"), "kept-terms")
     sizes = kept.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.count(F.lit(1)).alias("entries"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
