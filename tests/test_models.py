@@ -1,8 +1,9 @@
 """Fold-model plumbing on a small export with a small tree budget."""
 
 import math
+from dataclasses import replace
 
-from pyspark.sql import functions as F
+import pytest
 
 from visitlens.ml.boosting import BoostParams
 from visitlens.ml import metrics
@@ -10,30 +11,31 @@ from visitlens.operators import splits
 from visitlens.plans import model_jobs
 from visitlens.sources.exports import read_export
 
-SMALL = BoostParams(max_trees=6, patience=2, first_fit=2, min_rows_per_leaf=5)
+SMALL = BoostParams(max_trees=6, patience=2, max_depth=3, min_rows_per_leaf=5)
 
 
-def test_fold_models_score_every_training_row_once(spark, sf001):
-    for variant in ("usergroup", "kfolds"):
-        mats, feats, data, models, best = model_jobs.cv_models(spark, sf001, variant, SMALL)
-        assert sorted(models) == list(range(10))
-        oof = model_jobs.out_of_fold(data, models)
-        assert oof.count() == mats["train"].count()
-        assert oof.filter(F.col("prediction") < 0).count() == 0
-        scores = model_jobs.fold_scores(oof, best).collect()
-        assert sorted(r.fold for r in scores) == list(range(10))
-        assert sum(r.rows for r in scores) == mats["train"].count()
-        assert all(1 <= r.best_trees <= SMALL.max_trees for r in scores)
-        distinct = {tuple(m.treeWeights) + (m.trees[0].toDebugString,) for m, _ in models.values()}
-        assert len(distinct) > 1
+@pytest.mark.parametrize("variant", ["usergroup", "kfolds"])
+def test_every_fold_model_beats_the_training_mean(spark, sf01, variant):
+    params = BoostParams(patience=5)
+    found = model_jobs.cv_models(spark, sf01, variant, params)
+    assert sorted(found.models) == list(range(10))
+    rows = [r.asDict() for r in model_jobs.out_of_fold(found).select("fold", "label", "prediction").collect()]
+    assert len(rows) == read_export(spark, sf01, "visit_log").count()
+    assert min(r["prediction"] for r in rows) >= 0
+    scores = {r.fold: r for r in model_jobs.fold_scores(found).collect()}
+    for fold, model in found.models.items():
+        others, own = [r["label"] for r in rows if r["fold"] != fold], [r["label"] for r in rows if r["fold"] == fold]
+        mean = sum(others) / len(others)
+        assert scores[fold].rows == len(own)
+        assert scores[fold].best_trees == len(model.trees) >= 1
+        assert scores[fold].rmse < math.sqrt(sum((y - mean) ** 2 for y in own) / len(own))
+    assert len({tuple(t.threshold) for m in found.models.values() for t in m.trees[:1]}) > 1
 
 
 def test_importance_laws(spark, sf001):
-    from visitlens.ml import importance
-
-    _, feats, _, models, _ = model_jobs.cv_models(spark, sf001, "usergroup", SMALL)
-    gains = importance.gain_importance(spark, models, feats).collect()
-    assert len(gains) == 10 * len(feats)
+    found = model_jobs.cv_models(spark, sf001, "usergroup", SMALL)
+    gains = model_jobs.gain_importance(spark, sf001, SMALL).collect()
+    assert len(gains) == 10 * len(found.features)
     by_feature = {}
     for r in gains:
         assert r.gain >= 0 and abs(r.gain_log - math.log1p(r.gain)) < 1e-9
@@ -42,10 +44,25 @@ def test_importance_laws(spark, sf001):
         assert len(rows) == 10
         mean = sum(r.gain for r in rows) / 10
         assert all(abs(r.mean_gain - mean) <= 1e-9 * max(1.0, mean) for r in rows)
-    model, path = models[0]
-    splits = importance.split_importance(spark, model, path, feats).orderBy("rank").collect()
+    splits = model_jobs.split_importance(spark, sf001, SMALL).orderBy("rank").collect()
     assert [r.rank for r in splits] == list(range(1, len(splits) + 1)) and len(splits) <= 50
-    assert all(a.splits >= b.splits for a, b in zip(splits, splits[1:]))
+    assert all((-a.splits, a.feature) < (-b.splits, b.feature) for a, b in zip(splits, splits[1:], strict=False))
+    assert sum(r.splits for r in splits) == sum(x > 0 for t in found.models[0].trees for x in t.left)
+
+
+def test_leaves_of_sampled_and_penalised_trees(spark, sf001):
+    params = replace(model_jobs.REGULARISED_PARAMS, max_trees=4, patience=2)
+    trees = {}
+    for r in model_jobs.regularised_group_cv(spark, sf001, params).collect():
+        size = max(abs(r.residual_sum) - 0.1, 0) / (r.rows + 0.1)
+        assert abs(r.leaf_value - r.learning_rate * math.copysign(size, r.residual_sum)) < 1e-9
+        trees.setdefault((r.fold, r.tree), []).append(r.rows)
+    found = model_jobs.cv_models(spark, sf001, "usergroup", params)
+    sizes = {r["fold"]: r["count"] for r in found.data.groupBy("fold").count().collect()}
+    assert {f for f, _ in trees} == set(range(10))
+    for (fold, _), rows in trees.items():
+        n = sum(sizes.values()) - sizes[fold]
+        assert min(rows) >= 20 and abs(sum(rows) - 0.9 * n) <= 2 * math.sqrt(n)
 
 
 def test_revenue_job_rolls_up_per_visitor_and_names_files(spark, sf001):
@@ -80,6 +97,8 @@ def test_holdout_model_predicts_later_and_unlabeled_sessions(spark, sf001, tmp_p
     assert sum(r.dataset == "validation" for r in rows) == later
     assert sum(r.dataset == "test" for r in rows) == unlabeled.count()
     assert all(math.isfinite(r.prediction) for r in rows)
+    splits_on = model_jobs.holdout_split_importance(spark, sf001, SMALL).collect()
+    assert splits_on and {r.feature for r in splits_on} <= {*model_jobs.BASELINE_CATEGORICAL, *model_jobs.BASELINE_NUMERIC}
     visitors = {r.fullVisitorId: r.PredictedLogRevenue
                 for r in model_jobs.baseline_holdout_job(spark, sf001, str(tmp_path), SMALL).collect()}
     want = dict.fromkeys((r[0] for r in unlabeled.select("fullVisitorId").collect()), 0.0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from visitlens.ml.boosting import BoostParams, assemble, best_count, fit_early_stopped, fit_folds
+from visitlens.ml.boosting import best_count
 from visitlens.operators.indexing import with_row_index
 from visitlens.operators.profiling import dimension_profile
 
@@ -28,30 +28,6 @@ def test_best_count_uses_patience():
     assert best_count(errors, patience=10) == (7, False)
 
 
-def test_early_stopped_model_beats_mean_on_strong_signal(spark):
-    df = spark.range(2000).select(F.rand(1).alias("x"), F.rand(2).alias("noise"),
-                                  (F.col("id") % 5).cast("int").alias("fold"))
-    df = df.withColumn("label", F.col("x") * 3 + F.col("noise") * 0.1)
-    data = assemble(df, ["x", "noise"], keep=["label", "fold"]).cache()
-    params = BoostParams(max_trees=60, patience=5, first_fit=10, min_rows_per_leaf=5, feature_fraction="all")
-    fitted = fit_early_stopped(data.filter("fold != 0"), data.filter("fold = 0"), params)
-    valid = fitted.model.transform(data.filter("fold = 0"))
-    mean = data.filter("fold != 0").agg(F.avg("label")).first()[0]
-    model_mse = valid.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
-    mean_mse = valid.agg(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).first()[0]
-    assert fitted.best_trees == len(fitted.model.trees)
-    assert model_mse < mean_mse
-
-
-def test_fold_models_are_distinct(spark):
-    df = spark.range(1500).select(F.rand(3).alias("x"), (F.col("id") % 3).cast("int").alias("fold"))
-    data = assemble(df.withColumn("label", F.col("x") * 2), ["x"], keep=["label", "fold"]).cache()
-    params = BoostParams(max_trees=20, patience=3, first_fit=5, min_rows_per_leaf=5, feature_fraction="all")
-    models = fit_folds(data, [0, 1, 2], params, parallelism=3)
-    preds = [m.model.transform(data.limit(50)).select("prediction").collect() for m in models.values()]
-    assert preds[0] != preds[1] or preds[1] != preds[2]
-
-
 def test_row_index_of_empty_table(spark):
     empty = spark.range(0).select(F.col("id").alias("k"))
     assert with_row_index(empty, ["k"]).count() == 0

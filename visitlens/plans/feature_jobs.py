@@ -12,8 +12,9 @@ from visitlens.operators import encoding, geo, group_features as gf, profiling,
 from visitlens.operators.cleaning import drop_listed
 from visitlens.plans import stages
 from visitlens.plans.cleaning_jobs import clean, staged_clean
-from visitlens.plans.stages import files_version, output_path, stage_key
+from visitlens.plans.stages import exists, exports_version, files_version, output_path, stage_key
 from visitlens.schema import GEO_COLUMNS, NON_FEATURE_COLUMNS
+from visitlens.session import job_path
 from visitlens.sources.exports import TEST, TRAIN, read_export
 from visitlens.sources.store import checkpoint_table, write_table
 
@@ -246,27 +247,30 @@ def time_holdout(spark, tables_dir):
 
 
 def model_matrices(spark, tables_dir):
-    """Encoded feature matrices of training and later sessions, stored per dataset.
+    """Encoded feature matrices of training and later sessions, their features, and which of those are codes.
 
     Features of each cleaned export minus training's constant columns, the
     model feature columns plus ids, string and boolean features replaced by
-    their joint label codes, and ``label`` = ln(1 + revenue).
+    their joint label codes, and ``label`` = ln(1 + revenue). Both are stored once
+    for all jobs that read the same exports.
     """
-    constants = profiling.constant_columns(staged_clean(spark, tables_dir, TRAIN))
-    train = drop_listed(full_features(spark, tables_dir, TRAIN), constants)
-    test = drop_listed(full_features(spark, tables_dir, TEST), constants)
-    feats = feature_names(train.columns)
-    coded = encoding.categorical_columns(train.select(*feats), LABEL_EXCLUDE)
-    dictionary = encoding.label_dictionary([train, test], coded)
-    dictionary = checkpoint_table(dictionary, output_path(spark, "model_input", tables_dir, "dictionary"))
-    out = {}
-    for name, table in (("train", train), ("test", test)):
-        shaped = table.select(*IDS, *feats, log1p_filled("totals_transactionRevenue").alias("label"))
-        encoded = encoding.apply_dictionary(shaped, dictionary, coded)
-        path = output_path(spark, "model_input", tables_dir, name)
-        write_table(encoded, path)
-        out[name] = spark.read.parquet(path)
-    return out, feats, coded
+    root = job_path(spark, "model_matrices", stage_key(exports_version(spark, tables_dir)))
+    if not exists(spark, f"{root}/columns"):
+        constants = profiling.constant_columns(staged_clean(spark, tables_dir, TRAIN))
+        train = drop_listed(full_features(spark, tables_dir, TRAIN), constants)
+        test = drop_listed(full_features(spark, tables_dir, TEST), constants)
+        feats = feature_names(train.columns)
+        coded = encoding.categorical_columns(train.select(*feats), LABEL_EXCLUDE)
+        dictionary = checkpoint_table(encoding.label_dictionary([train, test], coded), f"{root}/dictionary")
+        for name, table in (("train", train), ("test", test)):
+            shaped = table.select(*IDS, *feats, log1p_filled("totals_transactionRevenue").alias("label"))
+            write_table(encoding.apply_dictionary(shaped, dictionary, coded), f"{root}/{name}")
+        # Written last: its presence says that the matrices are complete.
+        write_table(spark.createDataFrame([(i, f, f in coded) for i, f in enumerate(feats)], "i int, feature string, coded boolean"),
+                    f"{root}/columns")
+    columns = spark.read.parquet(f"{root}/columns").orderBy("i").collect()
+    return ({name: spark.read.parquet(f"{root}/{name}") for name in ("train", "test")},
+            [c["feature"] for c in columns], [c["feature"] for c in columns if c["coded"]])
 
 
 def model_input_table(spark, tables_dir):
@@ -275,5 +279,3 @@ def model_input_table(spark, tables_dir):
     shown = [F.col(c) for c in (*IDS, "label", *coded)]
     return (mats["train"].select(F.lit("train").alias("dataset"), *shown)
             .unionByName(mats["test"].select(F.lit("test").alias("dataset"), *shown)))
-
-

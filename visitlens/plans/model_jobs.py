@@ -7,16 +7,16 @@ up the same fold models reuse them instead of fitting again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.columns import clip_at_zero, log1p_filled
 from visitlens.ml import importance, metrics
-from visitlens.ml.boosting import LABEL, BoostParams, assemble, fit_folds, persist, predict_with
+from visitlens.ml.boosting import LABEL, BoostedModel, BoostParams, assemble, fit_folds, load_models, predictions, save_models
 from visitlens.operators import encoding, profiling, splits
 from visitlens.operators.cleaning import drop_listed
 from visitlens.plans import feature_jobs
@@ -31,120 +31,104 @@ from visitlens.sources.store import write_table
 IDS = ["fullVisitorId", "visitId", "visitStartTime"]
 FOLDS = 10
 CV_PARAMS = BoostParams()
+#: Row and column sampling and leaf penalties as the regularised variant of the fold models has them.
+REGULARISED_PARAMS = BoostParams(max_depth=6, max_leaves=1024, min_rows_per_leaf=20, row_fraction=0.9, feature_fraction=0.9,
+                                 leaf_l1=0.1, leaf_l2=0.1, scale_to_fold=False)
 
 
-def _key(*parts) -> str:
-    return stage_key(*parts)
+@dataclass(frozen=True)
+class FoldModels:
+    """Training rows with their fold, and the stored model of every fold with its table of nodes."""
 
+    features: list[str]
+    data: DataFrame
+    models: dict[int, BoostedModel]
+    nodes: DataFrame
 
-def matrices(spark: SparkSession, tables_dir: str):
-    """Encoded train/test matrices (stored once per input location)."""
-    root = job_path(spark, "model_matrices", _key(exports_version(spark, tables_dir)))
-    meta = f"{root}/columns"
-    if not exists(spark, meta):
-        mats, feats, coded = feature_jobs.model_matrices(spark, tables_dir)
-        for name, m in mats.items():
-            write_table(m, f"{root}/{name}")
-        spark.createDataFrame([(i, f, f in coded) for i, f in enumerate(feats)],
-                              "i int, feature string, coded boolean").coalesce(1).write.mode("overwrite").parquet(meta)
-    cols = spark.read.parquet(meta).orderBy("i").collect()
-    feats = [r["feature"] for r in cols]
-    return {n: spark.read.parquet(f"{root}/{n}") for n in ("train", "test")}, feats
 
+def fitted(spark: SparkSession, root: str, build: Callable[[], DataFrame], features: Sequence[str], params: BoostParams,
+           folds: Sequence[int] = range(FOLDS)) -> FoldModels:
+    """The early-stopped models of all folds of the rows that ``build`` makes, read from ``root`` if they are stored there."""
+    if not exists(spark, f"{root}/models"):
+        write_table(build(), f"{root}/rows")
+        save_models(spark, fit_folds(spark.read.parquet(f"{root}/rows"), folds, params), features, root)
+    return FoldModels(list(features), spark.read.parquet(f"{root}/rows"), load_models(spark, root), spark.read.parquet(f"{root}/nodes"))
 
-def fold_models(spark: SparkSession, data: DataFrame, name: str, key: str,
-                params: BoostParams = CV_PARAMS, folds: Sequence[int] = range(FOLDS)):
-    """Fit (or load the stored) early-stopped model of every fold.
 
-    Returns {fold: (model, model path)} and a table (fold, best_trees).
-    """
-    root = job_path(spark, "fold_models", f"{name}-{key}")
-    summary = f"{root}/best_trees"
-    if not exists(spark, summary):
-        fitted = fit_folds(data, list(folds), params)
-        for f, fm in fitted.items():
-            fm.model.write().overwrite().save(f"{root}/fold{f}")
-        spark.createDataFrame([(f, fm.best_trees) for f, fm in fitted.items()],
-                              "fold int, best_trees int").coalesce(1).write.mode("overwrite").parquet(summary)
-    models = {f: (GBTRegressionModel.load(f"{root}/fold{f}"), f"{root}/fold{f}") for f in folds}
-    return models, spark.read.parquet(summary)
-
-
-def _training_data(train: DataFrame, feats: Sequence[str], variant: str) -> DataFrame:
-    if variant == "usergroup":
-        folds = splits.group_folds(train, FOLDS)
-        with_fold = train.join(folds, VISITOR_ID)
-    else:
-        with_fold = splits.sequential_folds(train, FOLDS)
-    return persist(assemble(with_fold, feats, keep=[*IDS, LABEL, "fold"]))
-
-
-def cv_models(spark: SparkSession, tables_dir: str, variant: str = "usergroup",
-              params: BoostParams = CV_PARAMS):
-    """Matrices, assembled training rows with folds, and the variant's ten fold models."""
-    mats, feats = matrices(spark, tables_dir)
-    data = _training_data(mats["train"], feats, variant)
-    models, best = fold_models(spark, data, variant, _key(exports_version(spark, tables_dir), params, variant), params)
-    return mats, feats, data, models, best
-
-
-def out_of_fold(data: DataFrame, models) -> DataFrame:
+def cv_models(spark: SparkSession, tables_dir: str, variant: str = "usergroup", params: BoostParams = CV_PARAMS) -> FoldModels:
+    """Ten models over visitor-grouped ('usergroup') or contiguous time-ordered ('kfolds') folds."""
+    mats, features, _ = feature_jobs.model_matrices(spark, tables_dir)
+    train = mats["train"]
+
+    def rows() -> DataFrame:
+        if variant == "usergroup":
+            folds = splits.group_folds(train, FOLDS)
+            return assemble(train.join(folds, VISITOR_ID), features, keep=[*IDS, LABEL, "fold"])
+        return splits.sequential_folds(assemble(train, features, keep=[*IDS, LABEL]), FOLDS)
+
+    root = job_path(spark, "fold_models", f"{variant}-{stage_key(exports_version(spark, tables_dir), params)}")
+    return fitted(spark, root, rows, features, params)
+
+
+def out_of_fold(found: FoldModels) -> DataFrame:
     """Each training row scored by the model that held its fold out, clipped at 0."""
-    parts = None
-    for f, (m, _) in models.items():
-        scored = m.copy().setPredictionCol("__p").transform(data.filter(F.col("fold") == f))
-        part = scored.select(*IDS, "fold", LABEL, clip_at_zero("__p").alias("prediction"))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+    scores = predictions(list(found.models.values()))
+    place = F.array_position(F.array(*map(F.lit, found.models)), F.col("fold"))
+    return found.data.select(*IDS, "fold", LABEL, scores.alias("scores")).select(
+        *IDS, "fold", LABEL, clip_at_zero(F.element_at("scores", place.cast("int"))).alias("prediction"))
 
 
-def fold_scores(oof: DataFrame, best: DataFrame) -> DataFrame:
-    scores = oof.groupBy("fold").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("rmse"))
-    return scores.join(F.broadcast(best), "fold").select(
-        F.col("fold").cast("int"), "rows", F.col("best_trees").cast("int"), "rmse")
+def fold_scores(found: FoldModels) -> DataFrame:
+    """Validation rows, trees kept and validation error of every fold model."""
+    trees = F.create_map(*[F.lit(x) for f, m in found.models.items() for x in (f, len(m.trees))])
+    return out_of_fold(found).groupBy("fold").agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("rmse")).select(
+        "fold", "rows", trees[F.col("fold")].alias("best_trees"), "rmse")
 
 
-def gbt_group_cv(spark, tables_dir):
+def gbt_group_cv(spark, tables_dir, params: BoostParams = CV_PARAMS):
     """Ten visitor-grouped fold models with their validation scores."""
-    _, _, data, models, best = cv_models(spark, tables_dir, "usergroup")
-    return fold_scores(out_of_fold(data, models), best)
+    return fold_scores(cv_models(spark, tables_dir, "usergroup", params))
 
 
-def gbt_sequential_cv(spark, tables_dir):
+def gbt_sequential_cv(spark, tables_dir, params: BoostParams = CV_PARAMS):
     """Ten contiguous time-ordered fold models with their validation scores."""
-    _, _, data, models, best = cv_models(spark, tables_dir, "kfolds")
-    return fold_scores(out_of_fold(data, models), best)
+    return fold_scores(cv_models(spark, tables_dir, "kfolds", params))
+
+
+def regularised_group_cv(spark, tables_dir, params: BoostParams = REGULARISED_PARAMS):
+    """Every leaf of ten visitor-grouped fold models with row and column sampling and leaf penalties.
+
+    Also writes each fold's validation score.
+    """
+    found = cv_models(spark, tables_dir, "usergroup", params)
+    write_table(fold_scores(found), output_path(spark, "regularised_cv", tables_dir, "fold_scores"))
+    return found.nodes.where("left = 0").select("fold", "tree", F.col("node").alias("leaf"), "rows", "residual_sum",
+                                                F.lit(params.learning_rate).alias("learning_rate"), F.col("value").alias("leaf_value"))
 
 
-def oof_predictions(spark, tables_dir):
+def oof_predictions(spark, tables_dir, params: BoostParams = CV_PARAMS):
     """Out-of-fold prediction of every training session (visitor-grouped folds)."""
-    _, _, data, models, _ = cv_models(spark, tables_dir, "usergroup")
-    return out_of_fold(data, models).select(*IDS, "fold", "prediction")
+    return out_of_fold(cv_models(spark, tables_dir, "usergroup", params)).select(*IDS, "fold", "prediction")
 
 
-def gain_importance(spark, tables_dir):
-    """Weighted split gain of every feature in every visitor-grouped fold model."""
-    _, feats, _, models, _ = cv_models(spark, tables_dir, "usergroup")
-    return importance.gain_importance(spark, models, feats)
+def gain_importance(spark, tables_dir, params: BoostParams = CV_PARAMS):
+    """Split gain of every feature in every visitor-grouped fold model."""
+    found = cv_models(spark, tables_dir, "usergroup", params)
+    return importance.gain_importance(spark, found.nodes, found.features, list(found.models))
 
 
-def split_importance(spark, tables_dir):
+def split_importance(spark, tables_dir, params: BoostParams = CV_PARAMS):
     """The fifty features split on most by the first visitor-grouped fold model."""
-    _, feats, _, models, _ = cv_models(spark, tables_dir, "usergroup")
-    model, path = models[0]
-    return importance.split_importance(spark, model, path, feats)
+    return importance.split_importance(cv_models(spark, tables_dir, "usergroup", params).nodes.where("fold = 0"))
 
 
-def _score_and_roll_up(test: DataFrame, models, label: str | None):
-    """Test sessions scored by every model; (per-visitor predictions, model scores)."""
-    scored, cols = predict_with([m for m, _ in models.values()], test)
-    scored = persist(metrics.ensemble_predict(scored, cols, "__mean"))
-    visitors = scored.groupBy(VISITOR_ID).agg(
-        F.log1p(F.sum("__mean")).alias("predictedLogRevenue"))
-    report = metrics.fold_score_summary(scored, label, cols) if label else None
-    return visitors, report
+def _score_and_roll_up(spark: SparkSession, test: DataFrame, found: FoldModels, path: str) -> tuple[DataFrame, DataFrame]:
+    """Sessions scored by every model, stored at ``path``; (predictions per visitor, model scores)."""
+    names = [f"p{f}" for f in found.models]
+    scored = test.select(*IDS, LABEL, predictions(list(found.models.values())).alias("scores")).select(
+        *IDS, LABEL, *[F.col("scores")[i].alias(name) for i, name in enumerate(names)])
+    scored = write_and_read(spark, metrics.ensemble_predict(scored, names, "mean_prediction"), path)
+    return metrics.visitor_predictions_logsum(scored, "mean_prediction"), metrics.fold_score_summary(scored, LABEL, names)
 
 
 def revenue_cv_job(spark, tables_dir, out_dir: str | None = None, params: BoostParams = CV_PARAMS):
@@ -156,24 +140,20 @@ def revenue_cv_job(spark, tables_dir, out_dir: str | None = None, params: BoostP
     """
     configure(spark)
     out_dir = out_dir or output_path(spark, "revenue_cv", tables_dir)
-    matrices(spark, tables_dir)
+    mats, features, _ = feature_jobs.model_matrices(spark, tables_dir)
+    test = assemble(mats["test"], features, keep=[*IDS, LABEL])
     variants = ("usergroup", "kfolds")
     # Both variants' fold models are fitted at once; each fit is many small jobs.
     with ThreadPoolExecutor(max_workers=len(variants)) as pool:
-        fitted = dict(zip(variants, pool.map(lambda v: cv_models(spark, tables_dir, v, params), variants)))
+        models = dict(zip(variants, pool.map(lambda v: cv_models(spark, tables_dir, v, params), variants), strict=True))
     results = None
-    for variant in variants:
-        mats, feats, data, models, best = fitted[variant]
-        oof = out_of_fold(data, models)
-        write_table(fold_scores(oof, best), f"{out_dir}/{variant}/fold_scores")
-        write_table(oof.agg(F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("oof_rmse")),
-                    f"{out_dir}/{variant}/oof_rmse")
-        write_table(importance.gain_importance(spark, models, feats), f"{out_dir}/{variant}/gain_importance")
-        test = assemble(mats["test"], feats, keep=[*IDS, LABEL])
-        visitors, report = _score_and_roll_up(test, models, LABEL)
-        report = report.cache()
-        write_table(report, f"{out_dir}/{variant}/test_scores")
-        first = report.first()
+    for variant, found in models.items():
+        out = f"{out_dir}/{variant}"
+        write_table(fold_scores(found), f"{out}/fold_scores")
+        write_table(metrics.rmse(out_of_fold(found), LABEL, "prediction").select(F.col("rmse").alias("oof_rmse")), f"{out}/oof_rmse")
+        write_table(importance.gain_importance(spark, found.nodes, features, list(found.models)), f"{out}/gain_importance")
+        visitors, report = _score_and_roll_up(spark, test, found, f"{out}/session_predictions")
+        first = write_and_read(spark, report, f"{out}/test_scores").first()
         write_named_predictions(visitors, out_dir, f"lgb_{variant}", first["mean_rmse"], first["std_rmse"])
         part = visitors.select(F.lit(variant).alias("variant"), VISITOR_ID, "predictedLogRevenue")
         results = part if results is None else results.unionByName(part)
@@ -189,7 +169,7 @@ def timeslice_backtest(spark, tables_dir, out_dir: str | None = None, params: Bo
     """Fit grouped-fold models on a history window and predict a later window per visitor."""
     configure(spark)
     out_dir = out_dir or output_path(spark, "timeslice_backtest", tables_dir)
-    key = _key(exports_version(spark, tables_dir), params, "timeslice")
+    root = job_path(spark, "timeslice", stage_key(exports_version(spark, tables_dir), params))
     features = feature_jobs.full_features(spark, tables_dir, TRAIN)
     constants = profiling.constant_columns(staged_clean(spark, tables_dir, TRAIN))
     features = drop_listed(features, constants)
@@ -198,16 +178,16 @@ def timeslice_backtest(spark, tables_dir, out_dir: str | None = None, params: Bo
     table = encoding.apply_first_appearance(features, dictionary, coded).withColumn(
         LABEL, log1p_filled("totals_transactionRevenue"))
     feats = feature_jobs.feature_names(features.columns)
-    table = write_and_read(spark, table, job_path(spark, "timeslice", key, "matrix"))
+    table = write_and_read(spark, table, f"{root}/matrix")
     history = splits.window_filter(table, *HISTORY)
-    target = splits.window_filter(table, *TARGET)
-    folds = splits.group_folds(history, FOLDS)
-    data = persist(assemble(history.join(folds, VISITOR_ID), feats, keep=[*IDS, LABEL, "fold"]))
-    models, _ = fold_models(spark, data, "timeslice", key, params)
-    visitors, report = _score_and_roll_up(assemble(target, feats, keep=[*IDS, LABEL]), models, LABEL)
-    report = report.cache()
-    write_table(report, f"{out_dir}/target_scores")
-    first = report.first()
+
+    def rows() -> DataFrame:
+        return assemble(history.join(splits.group_folds(history, FOLDS), VISITOR_ID), feats, keep=[*IDS, LABEL, "fold"])
+
+    found = fitted(spark, root, rows, feats, params)
+    target = assemble(splits.window_filter(table, *TARGET), feats, keep=[*IDS, LABEL])
+    visitors, report = _score_and_roll_up(spark, target, found, f"{out_dir}/session_predictions")
+    first = write_and_read(spark, report, f"{out_dir}/target_scores").first()
     write_named_predictions(visitors, out_dir, "lgb_timeslice", first["mean_rmse"], first["std_rmse"])
     return visitors
 
@@ -230,8 +210,7 @@ BASELINE_CATEGORICAL = (
 )
 BASELINE_NUMERIC = ("totals_hits", "totals_pageviews", "visitNumber", "visitStartTime",
                     "totals_bounces", "totals_newVisits")
-HOLDOUT_PARAMS = BoostParams(learning_rate=0.1, max_trees=1000, patience=100, max_depth=5,
-                             min_rows_per_leaf=100, feature_fraction="0.5")
+HOLDOUT_PARAMS = BoostParams(learning_rate=0.1, max_trees=1000, patience=100)
 
 
 def baseline_model(spark, tables_dir, params: BoostParams = HOLDOUT_PARAMS):
@@ -244,8 +223,7 @@ def baseline_model(spark, tables_dir, params: BoostParams = HOLDOUT_PARAMS):
     cats = [c for c in BASELINE_CATEGORICAL if c in train.columns]
     nums = [c for c in BASELINE_NUMERIC if c in train.columns]
     dictionary = encoding.label_dictionary([train, test], cats)
-    key = _key(exports_version(spark, tables_dir), params, "baseline")
-    root = job_path(spark, "baseline", key)
+    root = job_path(spark, "baseline", stage_key(exports_version(spark, tables_dir), params))
 
     def shape(t, with_label):
         cols = [*IDS, "date", *cats, *[F.col(c).cast("double").alias(c) for c in nums if c not in IDS]]
@@ -253,35 +231,37 @@ def baseline_model(spark, tables_dir, params: BoostParams = HOLDOUT_PARAMS):
             cols.append(F.log1p(F.coalesce(F.col("totals_transactionRevenue").cast("double"), F.lit(0.0))).alias(LABEL))
         return encoding.apply_dictionary(t.select(*cols), dictionary, cats)
 
-    enc_train = write_and_read(spark, shape(train, True), f"{root}/train")
-    enc_test = write_and_read(spark, shape(test, False), f"{root}/test")
     feats = [*cats, *nums]
-    flagged = splits.holdout_flag(enc_train).withColumn("fold", F.col("is_validation").cast("int"))
-    data = persist(assemble(flagged, feats, keep=[*IDS, LABEL, "fold"]))
-    models, best = fold_models(spark, data, "baseline", key, params, folds=[1])
-    return models[1][0], data, enc_test, feats, best
+
+    def rows() -> DataFrame:
+        flagged = splits.holdout_flag(shape(train, True)).withColumn("fold", F.col("is_validation").cast("int"))
+        return assemble(flagged, feats, keep=[*IDS, LABEL, "fold"])
+
+    found = fitted(spark, root, rows, feats, params, folds=[1])
+    return found, assemble(shape(test, False), feats, keep=IDS)
 
 
 def gbt_holdout(spark, tables_dir, params: BoostParams = HOLDOUT_PARAMS):
     """Validation and scoring sessions predicted by the early-stopped holdout model."""
-    model, data, enc_test, feats, _ = baseline_model(spark, tables_dir, params)
-    valid = model.copy().setPredictionCol("prediction").transform(data.filter(F.col("fold") == 1))
-    test = model.copy().setPredictionCol("prediction").transform(assemble(enc_test, feats, keep=IDS))
-    return (valid.select(F.lit("validation").alias("dataset"), *IDS, "prediction")
-            .unionByName(test.select(F.lit("test").alias("dataset"), *IDS, "prediction")))
+    found, test = baseline_model(spark, tables_dir, params)
+    score = predictions([found.models[1]])[0].alias("prediction")
+    return (found.data.where("fold = 1").select(F.lit("validation").alias("dataset"), *IDS, score)
+            .unionByName(test.select(F.lit("test").alias("dataset"), *IDS, score)))
+
+
+def holdout_split_importance(spark, tables_dir, params: BoostParams = HOLDOUT_PARAMS):
+    """The fifty features that the holdout model splits on most."""
+    return importance.split_importance(baseline_model(spark, tables_dir, params)[0].nodes)
 
 
 def baseline_holdout_job(spark, tables_dir, out_dir: str | None = None, params: BoostParams = HOLDOUT_PARAMS):
     """Baseline job: holdout model, validation visitor RMSE, scoring-export predictions."""
     configure(spark)
     out_dir = out_dir or output_path(spark, "baseline_holdout", tables_dir)
-    model, data, enc_test, feats, _ = baseline_model(spark, tables_dir, params)
-    valid = model.copy().setPredictionCol("prediction").transform(data.filter(F.col("fold") == 1))
-    valid = valid.withColumn("__revenue", F.expm1(F.col(LABEL)))
-    write_table(metrics.visitor_rmse(valid, "prediction", "__revenue"), f"{out_dir}/validation_visitor_rmse")
-    test = model.copy().setPredictionCol("prediction").transform(assemble(enc_test, feats, keep=IDS))
-    visitors = metrics.visitor_predictions(test, "prediction")
+    found, test = baseline_model(spark, tables_dir, params)
+    score = predictions([found.models[1]])[0].alias("prediction")
+    valid = found.data.where("fold = 1").select(*IDS, score, F.expm1(LABEL).alias("revenue"))
+    write_table(metrics.visitor_rmse(valid, "prediction", "revenue"), f"{out_dir}/validation_visitor_rmse")
+    visitors = metrics.visitor_predictions(test.select(*IDS, score), "prediction")
     write_predictions(visitors, f"{out_dir}/baseline_lgb.csv", single_file=True)
     return visitors
-
-
