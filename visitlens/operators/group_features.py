@@ -160,8 +160,8 @@ def add_keyed_stats(df: DataFrame, source: DataFrame | None = None, specs=KEYED_
     return out
 
 
-def visitor_totals(df: DataFrame, visitor: str = VISITOR_ID) -> DataFrame:
-    """Per visitor: sums and non-null counts of log page views and hits, and rows."""
+def visitor_totals(df: DataFrame, visitor: str | list[str] = VISITOR_ID) -> DataFrame:
+    """Per visitor, or per visitor and more columns: sums and non-null counts of log page views and hits, and rows."""
     return df.groupBy(visitor).agg(
         F.sum(PAGEVIEWS).alias("user_pageviews_sum"),
         F.sum(HITS).alias("user_hits_sum"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.calendar import calendar_parts as calendar_columns
 from visitlens.functions.calendar import epoch_timestamp
 from visitlens.functions.columns import log1p_filled
-from visitlens.operators import encoding, geo, group_features as gf, profiling, splits
+from visitlens.operators import asof_features, encoding, geo, group_features as gf, profiling, splits
 from visitlens.operators.cleaning import drop_listed
 from visitlens.plans import stages
 from visitlens.plans.cleaning_jobs import clean, staged_clean
@@ -113,11 +113,18 @@ def full_features(spark, tables_dir, name=TRAIN) -> DataFrame:
                          lambda: gf.session_features(staged_clean(spark, tables_dir, name)))
 
 
+SHOWN_FEATURES = (*IDS, "date", "visitNumber", "totals_hits", "totals_pageviews", *gf.ADDED_FEATURES)
+
+
 def session_features(spark, tables_dir):
     """Writes the full feature table; shows ids, replaced columns and the 36 added ones."""
-    table = full_features(spark, tables_dir)
-    return table.select(*IDS, "date", "visitNumber", "totals_hits", "totals_pageviews",
-                        *gf.ADDED_FEATURES)
+    return full_features(spark, tables_dir).select(*SHOWN_FEATURES)
+
+
+def asof_session_features(spark, tables_dir):
+    """Writes the full feature table whose group statistics see earlier days only; shows the columns of ``session_features``."""
+    features = asof_features.asof_session_features(staged_clean(spark, tables_dir))
+    return checkpoint_table(features, output_path(spark, "asof_session_features", tables_dir)).select(*SHOWN_FEATURES)
 
 
 def feature_names(columns, exclude=NON_FEATURE_COLUMNS) -> list[str]:
