@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from visitlens.operators.cleaning import clean_sessions
@@ -66,3 +67,28 @@ def test_daily_stream_restart_counts_each_row_once(spark, sf001):
     got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     batch = cleaning_jobs.daily_profile(spark, sf001).filter(F.col("dataset") == "train").drop("dataset")
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_an_upsert_stopped_half_way_loses_no_visitor(spark, tmp_path, monkeypatch):
+    """Made-up totals; the second batch stops after its rows are written and before they become current."""
+    path, schema = str(tmp_path / "t"), "fullVisitorId string, revenue_sum double, log_revenue double"
+
+    def table():
+        return {r.fullVisitorId: r.revenue_sum for r in sessions.current_visitor_revenue(spark, path).collect()}
+
+    first = {f"v{i}": float(i) for i in range(40)} | {None: 7.0}
+    changed = {"v1": 100.0, None: 8.0, "new": 5.0}
+    batches = [spark.createDataFrame([(v, x, 0.0) for v, x in b.items()], schema) for b in (first, changed)]
+    write = sessions._upsert_each_batch(path, 4)
+    assert table() == {}
+    write(batches[0], 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(sessions, "_switch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            write(batches[1], 1)
+    assert table() == first
+    restarted = sessions._upsert_each_batch(path, 4)
+    for batch_id in (1, 1, 2, 3):  # a replay, and later batches that delete what they replaced
+        restarted(batches[1], batch_id)
+        assert table() == first | changed
+    assert len(list((tmp_path / "t" / "rows").glob("*/bucket=*/*.parquet"))) < 20

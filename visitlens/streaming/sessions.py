@@ -9,11 +9,14 @@ the running aggregates, and every sink write is tied to its batch id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.operators.cleaning import clean_sessions
+from visitlens.plans.stages import exists
 from visitlens.schema import RAW_SCHEMA, REVENUE, VISITOR_ID
 from visitlens.session import configure
 from visitlens.sources.json_flatten import documented_records
@@ -77,21 +80,57 @@ def daily_profile_stream(spark: SparkSession, source_dir: str, target_dir: str,
     return _run(writer, available_now, interval)
 
 
+def _current_buckets(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder that holds each bucket's current rows, by the table's log of switches."""
+    if not exists(spark, f"{path}/switches"):
+        return {}
+    latest = spark.read.parquet(f"{path}/switches").groupBy("bucket").agg(F.max(F.struct("batch", "folder")).alias("last"))
+    return {r["bucket"]: r["last"]["folder"] for r in latest.collect()}  # at most one row per bucket
+
+
+def _switch(spark: SparkSession, path: str, batch_id: int, folders: dict[int, str]) -> None:
+    """Make these folders current. All of a batch's rows are one file, so they appear together or not at all."""
+    rows = spark.createDataFrame([(batch_id, b, f) for b, f in folders.items()], "batch long, bucket int, folder string")
+    rows.coalesce(1).write.mode("append").parquet(f"{path}/switches")
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(conf).delete(place, True)
+
+
 def _upsert_each_batch(path: str, buckets: int):
-    """Replace the rows of changed visitors in a table partitioned by a hash of the visitor.
+    """Replace the rows of changed visitors in a table cut into buckets by a hash of the visitor.
 
-    Only the buckets with a change are rewritten. The rows hold totals, not differences, so
-    a batch that is replayed after a failure leaves the same table.
+    A bucket with a change is written anew beside its current folder, and a last small write
+    switches all of them over. A batch that stops before that leaves the table as it was. The rows
+    hold totals, not differences, so replaying a batch leaves the same table. Folders made by this
+    stream are deleted one switch after they were replaced, when no reader needs them any more.
     """
+    made: set[str] = set()
+    replaced: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         changed = batch.withColumn("bucket", F.pmod(F.hash(VISITOR_ID), F.lit(buckets))).persist()
         touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
-        changed.limit(0).write.mode("ignore").partitionBy("bucket").parquet(path)
-        before = batch.sparkSession.read.schema(changed.schema).parquet(path).where(F.col("bucket").isin(touched))
-        merged = before.join(changed, before[VISITOR_ID].eqNullSafe(changed[VISITOR_ID]), "left_anti").unionByName(changed)
-        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
+        current = _current_buckets(spark, path)
+        merged, old = changed, [current[b] for b in touched if b in current]
+        if old:
+            before = spark.read.schema(batch.schema).parquet(*old).withColumn("bucket", F.pmod(F.hash(VISITOR_ID), F.lit(buckets)))
+            merged = before.join(changed, before[VISITOR_ID].eqNullSafe(changed[VISITOR_ID]), "left_anti").unionByName(changed)
+        root = f"{path}/rows/{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(root)
+        folders = {b: f"{root}/bucket={b}" for b in touched}
+        _switch(spark, path, batch_id, folders)
         changed.unpersist()
+        for folder in replaced:
+            _delete(spark, folder)
+        replaced[:] = made.intersection(old)
+        made.difference_update(replaced)
+        made.update(folders.values())
+
     return write
 
 
@@ -114,4 +153,6 @@ def visitor_revenue_stream(spark: SparkSession, source_dir: str, target_dir: str
 
 def current_visitor_revenue(spark: SparkSession, target_dir: str) -> DataFrame:
     """The stored running total of each visitor."""
-    return spark.read.parquet(target_dir).select(VISITOR_ID, "revenue_sum", "log_revenue")
+    folders = list(_current_buckets(spark, target_dir).values())
+    schema = f"{VISITOR_ID} string, revenue_sum double, log_revenue double"
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
