@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -84,6 +84,31 @@ def label_dictionary(tables: Sequence[DataFrame], columns: Sequence[str]) -> Dat
     return dense_codes(distinct, ["value"]).select("column_name", "value", "code")
 
 
+def read_dictionary(spark: SparkSession, store: str, versions: int) -> DataFrame:
+    """The first ``versions`` versions of a growing dictionary together."""
+    schema = "column_name string, value string, code int, version int"
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", store).parquet(*[f"{store}/version={v}" for v in range(1, versions + 1)])
+
+
+def grow_dictionary(table: DataFrame, columns: Sequence[str], store: str, version: int) -> None:
+    """Add a table's unknown values to a stored dictionary as its next version; codes given before stay as they are.
+
+    New values get the codes after the column's highest, in ascending code-point order. A column that
+    the dictionary knows and the table lacks counts as null. Versions count from 1 and are written to
+    folders of their own, so writing one again, after a failure say, gives the same codes.
+    """
+    spark = table.sparkSession
+    known = read_dictionary(spark, store, version - 1)
+    lacking = known.select("column_name", F.lit(NULL_TEXT).alias("value")).where(~F.col("column_name").isin(list(columns)))
+    unknown = _long_values(table, columns).unionByName(lacking).distinct().join(known, ["column_name", "value"], "left_anti")
+    starts = known.groupBy("column_name").agg((F.max("code") + 1).alias("start"))  # one row per column
+    new = dense_codes(unknown, ["value"]).join(F.broadcast(starts), "column_name", "left").select(
+        "column_name", "value", (F.col("code") + F.coalesce("start", F.lit(0))).cast("int").alias("code"))
+    new.write.mode("overwrite").parquet(f"{store}/version={version}")
+
+
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
                      missing_code: int | None = None, text=as_text,
                      max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

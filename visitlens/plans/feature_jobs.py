@@ -15,7 +15,7 @@ from visitlens.plans.cleaning_jobs import clean, staged_clean
 from visitlens.plans.stages import exists, exports_version, files_version, output_path, stage_key
 from visitlens.schema import GEO_COLUMNS, NON_FEATURE_COLUMNS
 from visitlens.session import job_path
-from visitlens.sources.exports import TEST, TRAIN, read_export
+from visitlens.sources.exports import TEST, TRAIN, UNLABELED, read_export
 from visitlens.sources.store import checkpoint_table, write_table
 
 IDS = list(gf.ID_COLUMNS)
@@ -155,6 +155,26 @@ def label_encode(spark, tables_dir):
     return encoding.label_dictionary([train, test], cols)
 
 
+def label_encode_applied(spark, tables_dir):
+    """Both feature tables with every categorical cell, constant columns included, replaced by its joint code."""
+    train, test, cols = _label_tables(spark, tables_dir)
+    test = test.select(*[F.col(c) if c in test.columns else F.lit(None).cast(t).alias(c) for c, t in train.select(*IDS, *cols).dtypes])
+    dictionary = encoding.label_dictionary([train, test], cols)
+    coded = [encoding.apply_dictionary(table.select(F.lit(name).alias("dataset"), *IDS, *cols), dictionary, cols)
+             for name, table in (("train", train), ("test", test))]
+    return coded[0].unionByName(coded[1]).select("dataset", *IDS, *cols)
+
+
+def growing_label_dictionary(spark, tables_dir):
+    """Codes of all categorical values, with the exports added one after the other in the order of their arrival."""
+    store = output_path(spark, "growing_dictionary", tables_dir)
+    arrivals = (TRAIN, UNLABELED, TEST)
+    for version, name in enumerate(arrivals, 1):
+        table = full_features(spark, tables_dir, name)
+        encoding.grow_dictionary(table, encoding.categorical_columns(table, (*LABEL_EXCLUDE, "sessionId")), store, version)
+    return encoding.read_dictionary(spark, store, len(arrivals))
+
+
 FACTORIZE_EXCLUDE = ("visitNumber", "date", "fullVisitorId", "sessionId", "visitId", "visitStartTime",
                      "totals_transactionRevenue", "trafficSource_referralPath")
 
