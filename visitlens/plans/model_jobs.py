@@ -32,7 +32,7 @@ IDS = ["fullVisitorId", "visitId", "visitStartTime"]
 FOLDS = 10
 CV_PARAMS = BoostParams()
 #: Row and column sampling and leaf penalties as the regularised variant of the fold models has them.
-REGULARISED_PARAMS = BoostParams(max_depth=6, max_leaves=1024, min_rows_per_leaf=20, row_fraction=0.9, feature_fraction=0.9,
+REGULARISED_PARAMS = BoostParams(max_depth=5, max_leaves=1024, min_rows_per_leaf=20, row_fraction=0.9, feature_fraction=0.9,
                                  leaf_l1=0.1, leaf_l2=0.1, scale_to_fold=False)
 
 
