@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from visitlens.llm import token_store
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+TOKENIZER = Tokenizer.from_file(FILE)
 
 
 @settings(max_examples=200, deadline=None)
@@ -45,13 +46,21 @@ def test_ids_read_back_equal_the_librarys(spark, corpus, tmp_path):
     token_store.write_tokens(docs, str(tmp_path / "ids"), FILE, 1)
     rows = sorted(token_store.token_digests(token_store.read_tokens(spark, str(tmp_path / "ids"))).collect(),
                   key=lambda r: (r["key"], r["start"]))
-    tokenizer, start = Tokenizer.from_file(FILE), 0
+    start = 0
     for r, text in zip(rows, texts[:3] + [texts[2]] + texts[3:], strict=True):
-        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+        ids = TOKENIZER.encode(text or "", add_special_tokens=False).ids + [1]
         assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(alphabet="aZé1 9.,'|<>$×жя́—字\n\x0b\x7f²s", max_size=40), max_size=5))
+def test_ids_of_mixed_characters_equal_the_librarys(texts):
+    texts = [*texts, "it's 'sx ''s .'s x.'s", "a<|endoftext|>b,<|endoftext |>"]
+    found = [x.tolist() for _, ids, bounds in token_store.tokenize(texts, FILE, 1) for x in np.split(ids, bounds[1:-1])]
+    assert found == [TOKENIZER.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+
+
 def test_any_block_can_be_decoded_alone(spark, corpus, tmp_path):
     token_store.write_tokens(corpus(["one two three four " * 1500]), str(tmp_path / "ids"), FILE, 1)
     row = token_store.read_tokens(spark, str(tmp_path / "ids")).first()

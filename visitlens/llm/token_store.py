@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from visitlens.llm.words import WordTable, find_words, joined, ragged, slices
+from visitlens.llm.words import WordTable, find_words, joined, kind_changes, ragged, slices
 
 BLOCK = 1024
 #: Ids per word and bits per id, by selector.
@@ -91,23 +91,35 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
     return ids
 
 
+def _splits_kinds(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer always parts letters, digits and punctuation, so that they don't affect each other."""
+    marks = [chr(b) for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in "'|"]
+    letters, digits = ["a", "Z", "é", "ж"], ["0", "7"]
+    pairs = [(a, b) for one, other in ((letters, digits), (letters, marks), (digits, marks)) for a in one for b in other]
+    split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
+    return all(len(split(text)) == 2 for a, b in pairs for text in (a + b, b + a))
+
+
 @lru_cache(maxsize=2)
-def _table(tokenizer_file: str) -> WordTable:
-    """Ids of the words seen so far. The tokenizer drops white space, so words don't affect each other."""
+def _table(tokenizer_file: str) -> tuple[WordTable, bool]:
+    """Ids of the words seen so far, and whether letters, digits and punctuation are words of their own.
+
+    The tokenizer drops white space, so words don't affect each other.
+    """
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(words: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordTable(encode)
+    return WordTable(encode), _splits_kinds(tokenizer)
 
 
 def tokenize(texts: list[str | None], tokenizer_file: str, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For some texts at a time: the first one's row, all ids, and where each text's ids start."""
-    table = _table(tokenizer_file)
+    table, splits_kinds = _table(tokenizer_file)
     for first, raws in slices(texts):
         data, bounds = joined(raws)
-        words = find_words(data, bounds)
+        words = find_words(data, bounds, cuts=kind_changes(data) if splits_kinds else None)
         rows = table.find(data, words)
         before = np.concatenate([[0], np.cumsum(table.lengths(rows))])[words.bounds] + np.arange(len(raws) + 1)
         ids = np.full(int(before[-1]), end_id, dtype=np.uint64)

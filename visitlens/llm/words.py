@@ -19,6 +19,12 @@ SLICE_BYTES = 2_000_000
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: 1 for letters, 2 for digits, 3 for punctuation, 0 where a byte alone does not tell.
+_KIND = np.array([0 if b > 126 or b < 33 or chr(b) in "'|" else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3
+                  for b in range(256)], dtype=np.uint8)
+#: First bytes of the two-byte letters of Latin-1 and Cyrillic.
+_LETTER_LEAD = np.isin(np.arange(256), [0xC3, 0xD0, 0xD1])
+
 _rng = np.random.default_rng(7)
 _BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -66,11 +72,36 @@ class Words:
     bounds: np.ndarray
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = IS_SPACE) -> Words:
-    """The runs of bytes that ``separator`` (a flag per byte value, set for the line feed) does not name."""
+def kind_changes(data: np.ndarray) -> np.ndarray:
+    """A flag per byte: whether letters, digits and punctuation change over just before it.
+
+    Only characters whose kind is plain from their bytes count: those of ASCII and the letters
+    of Latin-1 and Cyrillic. Apostrophes and vertical bars never do, as contractions and
+    special tokens hold them.
+    """
+    kind = _KIND[data]
+    lead = np.flatnonzero(_LETTER_LEAD[data])
+    lead = lead[(data[lead] != 0xC3) | ((data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7))]  # not the signs × and ÷
+    kind[lead] = kind[lead + 1] = 1
+    changes = np.zeros(len(data), dtype=bool)
+    changes[1:] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+    return changes
+
+
+def find_words(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = IS_SPACE, cuts: np.ndarray | None = None) -> Words:
+    """The runs of bytes that ``separator`` (a flag per byte value, set for the line feed) does not name.
+
+    ``cuts``, a flag per byte, marks bytes inside runs that begin a new word.
+    """
     word = ~separator[data]
-    edge = np.flatnonzero(np.diff(word, prepend=False, append=False))
-    starts, ends = edge[::2], edge[1::2]
+    if cuts is None:
+        edge = np.flatnonzero(np.diff(word, prepend=False, append=False))
+        starts, ends = edge[::2], edge[1::2]
+    else:  # the last byte is always a separator
+        begins = word & cuts
+        begins[0] |= word[0]
+        begins[1:] |= word[1:] & ~word[:-1]
+        starts, ends = np.flatnonzero(begins), np.flatnonzero(word[:-1] & (begins[1:] | ~word[1:])) + 1
     value = np.where(separator, np.uint64(0), _BYTE_VALUE)
     hashes = np.empty(len(starts), dtype=np.uint64)
     begin = 0
