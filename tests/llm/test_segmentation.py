@@ -30,7 +30,7 @@ def every_segmentation(text):
     return {k: v / total for k, v in found.items()}
 
 
-@pytest.mark.parametrize("text", ["abc", "in a", "on  it"])
+@pytest.mark.parametrize("text", ["abc", "in a", "on  it", "it.1s"])
 def test_samples_follow_the_exact_distribution_without_replacement(text):
     want, n = every_segmentation(text), 20_000
     found = list(segmentation.sample(range(n), [text] * n, FILE, 3))

@@ -8,7 +8,8 @@ search for the largest is an A* search: a set of unexplored segmentations is rep
 its largest perturbed value, which is drawn directly from the set's total probability, and
 only the set with the largest value is opened.
 
-No piece goes on past a blank, so the lattice is a chain of words. The words' lattices are
+No piece goes on past a blank, so the lattice is a chain of words. Where no piece mixes letters,
+digits and punctuation either, these are words of their own, which repeat far more often. The words' lattices are
 built once per distinct word of a slice of texts, and the first way down from any node is
 drawn for all words at once.
 """
@@ -36,6 +37,10 @@ FIRST_BYTE, BYTES = 3, 256
 _BLANK, _LINE_END = ord(BLANK), ord("\n")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+#: 1 for letters, 2 for digits, 3 for other signs of the Latin to Cyrillic blocks; 0 for all other characters.
+_KINDS = np.array([0 if c < 33 or 127 <= c < 161 else 1 if chr(c).isalpha() else 2 if chr(c).isdecimal() else 3
+                   for c in range(0x300)] + [0] * 0x100 + [int(chr(c).isalpha()) for c in range(0x400, 0x530)] + [0], dtype=np.uint8)
+
 FIELDS = "sample int, ids array<int>, log_prob double, log_inclusion double"
 
 
@@ -43,16 +48,26 @@ def _powers(n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(n - 1, 0), _STEP, dtype=np.uint64))])
 
 
+def _kind_changes(codes: np.ndarray) -> np.ndarray:
+    """A flag per character: whether it is of another known kind than the one before it."""
+    kind = _KINDS[np.minimum(codes, len(_KINDS) - 1)]
+    changes = np.zeros(len(codes), dtype=bool)
+    changes[1:] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+    return changes
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Piece hashes in order with their ids, by length in characters, and the log weight of every id.
 
     ``likely`` flags the leading bits of the hashes, which tells most other strings apart at once.
+    ``parts_kinds`` says that no piece mixes letters, digits and punctuation.
     """
 
     by_length: dict[int, tuple[np.ndarray, np.ndarray]]
     likely: np.ndarray
     weight: np.ndarray
+    parts_kinds: bool
 
 
 @lru_cache(maxsize=2)
@@ -62,8 +77,10 @@ def vocabulary(model_file: str) -> Vocabulary:
     if not splits_at_blanks(model_file) or any("\n" in sp.id_to_piece(i) for i in range(size)):
         raise ValueError("the vocabulary has pieces that go on past a blank or a line end")
     found: dict[int, list[tuple[int, int]]] = {}
+    parts_kinds = True
     for i in range(FIRST_BYTE + BYTES, size):
         codes = np.frombuffer(sp.id_to_piece(i).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        parts_kinds &= not _kind_changes(codes).any()
         found.setdefault(len(codes), []).append((int((mix(codes + np.uint64(1)) * _powers(len(codes))).sum(dtype=np.uint64)), i))
     by_length, likely = {}, np.zeros(1 << 20, dtype=bool)
     for length, pieces in found.items():
@@ -73,7 +90,7 @@ def vocabulary(model_file: str) -> Vocabulary:
         likely[hashes >> np.uint64(44)] = True
     rank = np.maximum(np.arange(size) - (FIRST_BYTE + BYTES), 0) + 1.0
     rank[:FIRST_BYTE + BYTES] = size
-    return Vocabulary(by_length, likely, -np.log(rank))
+    return Vocabulary(by_length, likely, -np.log(rank), parts_kinds)
 
 
 @dataclass(frozen=True)
@@ -339,6 +356,9 @@ def _sample_slice(keys: Sequence[object], texts: list[str], table: LatticeTable,
     head[text_starts[sizes > 0]] = True
     line_end = codes == _LINE_END  # a byte piece of its own, as no longer piece has one
     head |= line_end
+    if table.vocab.parts_kinds:
+        head |= _kind_changes(codes)
+        head[text_starts[sizes > 0]] = True
     head[1:] |= line_end[:-1]
     starts = np.flatnonzero(head)
     lengths = np.diff(starts, append=len(codes))
@@ -362,6 +382,25 @@ def _sample_slice(keys: Sequence[object], texts: list[str], table: LatticeTable,
         yield [(i, _piece_ids(lattice.piece[arcs]), p, q) for i, (arcs, p, q) in enumerate(found)]
 
 
+@lru_cache(maxsize=2)
+def _spellings(model_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all pieces, one after the other, and where each piece's begin."""
+    model = processor(model_file)
+    spelled = [bytes([i - FIRST_BYTE]) if FIRST_BYTE <= i < FIRST_BYTE + BYTES else
+               b"" if i < FIRST_BYTE else model.id_to_piece(i).replace(BLANK, " ").encode() for i in range(model.get_piece_size())]
+    return np.frombuffer(b"".join(spelled), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in spelled])])
+
+
+def decoded_digests(ids: Sequence[np.ndarray], model_file: str) -> list[str]:
+    """The MD5 of the text that each row of sampled ids spells, without the blank that begins every text."""
+    data, starts = _spellings(model_file)
+    found = []
+    for row in ids:
+        text = data[ragged(starts[row], starts[row + 1] - starts[row])]
+        found.append(hashlib.md5(text[1:].tobytes()).hexdigest())
+    return found
+
+
 def decode(ids: Sequence[Sequence[int]], model_file: str) -> list[str]:
     """The texts that these ids spell."""
     model, texts = processor(model_file), []
@@ -386,7 +425,7 @@ def segmentations(docs: DataFrame, model_file: str, k: int = 2, key: str = "doc_
     def table(held: list[tuple]) -> pd.DataFrame:
         found = pd.DataFrame(held, columns=["key", "sample", "ids", "log_prob", "log_inclusion"])
         if digests:
-            found["decoded_md5"] = [hashlib.md5(t.encode()).hexdigest() for t in decode(found["ids"].tolist(), model_file)]
+            found["decoded_md5"] = decoded_digests(found["ids"].tolist(), model_file)
         return found
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
