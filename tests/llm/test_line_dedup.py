@@ -44,6 +44,12 @@ def test_removed_lines_equal_a_full_comparison(corpus, seed):
     assert rows[0]["key"] == "x"
 
 
+def test_a_column_named_like_the_removed_lines_stays(corpus):
+    docs = corpus(["a b\na b"]).withColumnRenamed("key", "removed_lines")
+    row = line_dedup.without_repeated_lines(docs).first()
+    assert (row["text"], row["n_removed"], row["removed_lines"]) == ("a b", 1, "x")
+
+
 def test_repeated_rows_and_an_empty_table(corpus):
     docs = corpus(["a b\na b", "c"])
     rows = line_dedup.without_repeated_lines(docs.unionByName(docs)).collect()

@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.naming import unused_name
 from visitlens.llm.storage import stored
 
 THRESHOLD = 0.8
@@ -120,9 +121,10 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     removed = repeated_lines(rows, threshold).groupBy("key").agg(F.collect_set("line_no").alias("gone"))
-    removed = removed.select(F.struct("key", "gone").alias("removed_lines"))
-    gone = F.coalesce(F.col("removed_lines.gone"), F.array().cast("array<int>"))
+    found = unused_name(docs, "removed_lines")
+    removed = removed.select(F.struct("key", "gone").alias(found))
+    gone = F.coalesce(F.col(found)["gone"], F.array().cast("array<int>"))
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains(gone, i)), "\n")
-    return (docs.join(removed, F.col(key).eqNullSafe(F.col("removed_lines.key")), "left")
+    return (docs.join(removed, F.col(key).eqNullSafe(F.col(found)["key"]), "left")
             .withColumn(text, F.when(F.size(gone) > 0, kept).otherwise(F.col(text)))
-            .withColumn("n_removed", F.size(gone)).drop("removed_lines"))
+            .withColumn("n_removed", F.size(gone)).drop(found))

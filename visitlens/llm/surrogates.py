@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.storage import stored
+from visitlens.llm.storage import private_folder, stored
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _LETTER = r"[\p{L}\p{M}]"
@@ -47,20 +47,24 @@ _COUNTRY = r"^(?:0|\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-5
 PATTERNS = {
     "email": r"(?:\G|(?<![\p{L}\d._%+-]))[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
     "secret": r"""(?<=[\s"'=:])(?=[A-Za-z0-9_/+-]{16})"""
-              r"""(?<=(?i:token|secret|passwd|password|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_/+-]{16,}""",
+              r"""(?<=(?i:token|secret|passwd|password|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_/+-]{16,}"""
+              # Access keys of cloud accounts, known by their form alone.
+              r"""|(?=A[KS]IA)(?<!\w)A[KS]IA[0-9A-Z]{16}(?!\w)""",
     "phone": rf"(?=[+(\d])(?<![\w.+])(?:{'|'.join(_PHONES)})(?![\w-])",
+    "insured": r"(?=\d)(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "card": r"(?=\d)(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ip": rf"(?=\d)(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
-    "woman": rf"(?<= )(?=\p{{Lu}})(?<=\b(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|г-жа) ){_NAME}",
+    "woman": rf"(?<= )(?=\p{{Lu}})(?<=\b(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|г-жа) ){_NAME}",
     "man": rf"(?<= )(?=\p{{Lu}})(?<=\b(?:Mr\.?|Herr|Monsieur|Señor|г-н) ){_NAME}",
 }
 _ANY = "|".join(f"({p})" for p in PATTERNS.values())
 #: A text with none of these has no match, which is much cheaper to see.
-_SIGNS, _TITLES = r"[@=:\d]", ("Mr", "Ms", "Frau", "Herr", "Madame", "Monsieur", "Señor", "г-жа", "г-н")
+_SIGNS, _TITLES = r"[@=:\d]", ("Mr", "Ms", "Miss", "Frau", "Herr", "Madame", "Monsieur", "Señor", "г-жа", "г-н")
 
 #: Parts of made-up names, one per hexadecimal digit, by script; the endings sound female and male.
 SYLLABLES = {
     "latin": ("ba da fe ga ha jo ka le mi no pe ra so ta vi zo", "lina mara", "lon mar"),
+    "greek": ("βα δα φε γα ζο κα λε μι νο πε ρα σο τα βι ξο θε", "λινα μαρα", "λον μαρ"),
     "cyrillic": ("ба да ве га до жа ка ле ми но пе ра со та ви зо", "лина мара", "лон мар"),
 }
 
@@ -92,8 +96,8 @@ def _phone(mention: Column) -> Column:
 
 def _canonical(kind: Column, mention: Column) -> Column:
     """One form for all spellings of an entity."""
-    return (F.when(kind == "phone", _phone(mention)).when(kind == "card", _digits(mention))
-            .when(kind.isin("email", "secret"), F.lower(mention)).otherwise(mention))
+    return (F.when(kind == "phone", _phone(mention)).when(kind.isin("card", "insured"), _digits(mention))
+            .when(kind == "email", F.lower(mention)).otherwise(mention))
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def mentions(docs: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode_outer(entities).alias("nth", "entity"))
 
 
-def _surrogate(secret: str) -> Column:
+def _surrogate(secret: str | Column) -> Column:
     """The canonical surrogate of ``kind`` and ``entity``, for a number of earlier attempts."""
     drawn = F.sha2(F.concat_ws("\n", F.lit(secret), "kind", "entity", F.col("attempt").cast("string")), 256)
     digits, size = F.translate(drawn, "abcdef", "012345"), F.length("entity")
@@ -138,15 +142,27 @@ def _surrogate(secret: str) -> Column:
     return (F.when(F.col("kind") == "email", F.concat(F.substring(letters, 1, 12), F.lit("@example.org")))
             .when(F.col("kind") == "phone", F.concat(country, national))
             .when(F.col("kind") == "card", F.concat(body, check))
+            # Numbers that begin with a nine are never issued.
+            .when(F.col("kind") == "insured", F.concat(F.lit("9"), F.substring(digits, 1, 8)))
             .when(F.col("kind") == "ip", F.concat_ws(".", *octets))
             .when(F.col("kind") == "secret", F.rpad(drawn, size, drawn))
-            .when(F.col("entity").rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
+            .when(F.col("entity").rlike(r"\p{IsCyrillic}"), name("cyrillic"))
+            .when(F.col("entity").rlike(r"\p{IsGreek}"), name("greek")).otherwise(name("latin")))
 
 
-def assign(entities: DataFrame, secret: str) -> DataFrame:
-    """A distinct ``surrogate`` for every distinct ``kind`` and ``entity``, none of them an entity itself."""
-    every = stored(entities.distinct(), "entities")
-    drawn = stored(every.withColumn("attempt", F.lit(0)).withColumn("surrogate", _surrogate(secret)), "surrogates")
+def _draw(entities: DataFrame, secret: str) -> DataFrame:
+    """Adds the ``surrogate``. The secret comes as a row of data, since plans, with their literals, are logged."""
+    key = entities.sparkSession.sql("SELECT * FROM VALUES (:secret) AS t(secret_key)", {"secret": secret})
+    return entities.crossJoin(F.broadcast(key)).withColumn("surrogate", _surrogate(F.col("secret_key"))).drop("secret_key")
+
+
+def assign(entities: DataFrame, secret: str, folder: str | None = None) -> DataFrame:
+    """A distinct ``surrogate`` for every distinct ``kind`` and ``entity``, none of them an entity itself.
+
+    The tables written on the way, with real values beside made-up ones, lie in ``folder`` if given.
+    """
+    every = stored(entities.distinct(), "entities", folder)
+    drawn = stored(_draw(every.withColumn("attempt", F.lit(0)), secret), "surrogates", folder)
     while True:
         owners = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("owner"))
         real = every.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
@@ -154,8 +170,8 @@ def assign(entities: DataFrame, secret: str) -> DataFrame:
                    .withColumn("again", (F.col("owner") != F.col("entity")) | F.col("real").isNotNull()))
         if checked.where("again").isEmpty():
             return drawn.select("kind", "entity", "surrogate")
-        drawn = stored(checked.withColumn("attempt", F.col("attempt") + F.col("again").cast("int"))
-                       .select("kind", "entity", "attempt").withColumn("surrogate", _surrogate(secret)), "surrogates")
+        drawn = stored(_draw(checked.withColumn("attempt", F.col("attempt") + F.col("again").cast("int"))
+                             .select("kind", "entity", "attempt"), secret), "surrogates", folder)
 
 
 def _laid_out(mention: Column, surrogate: Column) -> Column:
@@ -191,17 +207,26 @@ def replace_entities(docs: DataFrame, secret: str, key: str = "doc_id", text: st
     """Every document's key, its ``text`` with surrogates for personal data, and ``n_replaced``.
 
     A name found after a title is also replaced where it stands without one in the same document.
-    Null texts stay null. Documents without a match are passed through and not shuffled.
+    Null texts stay null. Documents without a match are passed through and not shuffled. The
+    finished texts are stored, and all tables with real values are deleted before this returns.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     hinted = reduce(or_, (F.contains("text", F.lit(title)) for title in _TITLES), F.col("text").rlike(_SIGNS))
     matched = F.coalesce(hinted & F.col("text").rlike(_ANY), F.lit(False))
-    hit = stored(rows.where(matched).withColumn("text_hash", F.xxhash64("text")), "personal-texts")
-    found = stored(mentions(hit), "mentions")
-    names = assign(found.where("kind is not null").select("kind", "entity"), secret)
+    with private_folder(docs.sparkSession, "personal-data") as folder:
+        hit = stored(rows.where(matched).withColumn("text_hash", F.xxhash64("text")), "personal-texts", folder)
+        done = stored(_replaced(hit, secret, folder), "replaced-texts")
+    return (rows.where(~matched).withColumn("n_replaced", F.lit(0).cast("long")).unionByName(done)
+            .select(F.col("key").alias(key), "text", "n_replaced"))
+
+
+def _replaced(hit: DataFrame, secret: str, folder: str) -> DataFrame:
+    """``key``, new ``text`` and ``n_replaced`` of the documents with matches."""
+    found = stored(mentions(hit), "mentions", folder)
+    names = assign(found.where("kind is not null").select("kind", "entity"), secret, folder)
     national = F.regexp_replace("surrogate", _COUNTRY, "")
     written = (F.when(F.col("kind") == "phone", _laid_out(F.col("mention"), national))
-               .when(F.col("kind") == "card", _laid_out(F.col("mention"), F.col("surrogate")))
+               .when(F.col("kind").isin("card", "insured"), _laid_out(F.col("mention"), F.col("surrogate")))
                .when(_is_name(F.col("kind")), F.col("mention"))
                .when(F.col("mention") == F.upper("mention"), F.upper("surrogate")).otherwise(F.col("surrogate")))
     replaced = (found.join(names, ["kind", "entity"], "left")
@@ -226,7 +251,5 @@ def replace_entities(docs: DataFrame, secret: str, key: str = "doc_id", text: st
 
     pieces = F.split("text", _ANY, -1)
     bare = F.when(named, F.aggregate(pieces, F.lit(0).cast("long"), lambda n, piece: n + _n_named(piece, men, women))).otherwise(0)
-    done = hit.join(values, F.col("key").eqNullSafe(F.col("value_key")) & (F.col("text_hash") == F.col("value_hash"))).select(
+    return hit.join(values, F.col("key").eqNullSafe(F.col("value_key")) & (F.col("text_hash") == F.col("value_hash"))).select(
         "key", F.array_join(F.transform(pieces, put), "").alias("text"), (F.col("n_replaced") + bare).alias("n_replaced"))
-    return (rows.where(~matched).withColumn("n_replaced", F.lit(0).cast("long")).unionByName(done)
-            .select(F.col("key").alias(key), "text", "n_replaced"))
