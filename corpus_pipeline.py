@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import language_id, line_dedup, ngram_join, segmentation, source_mixing
+from visitlens.llm.naming import unused_name
 from visitlens.llm.queries import documents, tokenizer_path
 from visitlens.llm.storage import stored
 
 #: Least probability of the best language for a document to stay.
 LEAST_SCORE = 0.5
-#: Column that tells rows apart inside a stage, as document ids may be null or repeat.
-ROW = "corpus_row"
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique number in ``ROW``, stored so that it stays the same wherever it is read."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a unique number for each row, and the name of its column.
+
+    It tells rows apart inside a stage, as document ids may be null or repeat, and is stored, so
+    that it stays the same wherever it is read.
+    """
+    row = unused_name(docs, "corpus_row")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,26 +37,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found_language", language_id.language_of(model)).where(
-        (F.col("found_language.lang_pred") != language_id.UNKNOWN) & (F.col("found_language.score") >= LEAST_SCORE))
-    return found.withColumn("lang", F.coalesce("lang", "found_language.lang_pred")).select(docs.columns)
+    name = unused_name(docs, "found_language")
+    language, score = F.col(name)["lang_pred"], F.col(name)["score"]
+    found = docs.withColumn(name, language_id.language_of(model)).where((language != language_id.UNKNOWN) & (score >= LEAST_SCORE))
+    return found.withColumn("lang", F.coalesce("lang", language)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that an earlier line nearly equals, and documents of which nothing is left."""
-    left = line_dedup.without_repeated_lines(numbered(docs), key=ROW)
+    rows, row = numbered(docs)
+    left = line_dedup.without_repeated_lines(rows, key=row)
     return (left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id; of its repeated rows, the first."""
-    rows = numbered(docs)
-    groups = ngram_join.similar_documents(rows, key=ROW).select(ROW, "class_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = (groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("class_id").agg(F.min(order).alias("first"))
-            .select(F.col(f"first.{ROW}").alias(ROW)))
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    rows, row = numbered(docs)
+    groups = ngram_join.similar_documents(rows, key=row).select(row, "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = (groups.join(rows.select(row, "doc_id"), row).groupBy("class_id").agg(F.min(order).alias("first"))
+            .select(F.col("first")[row].alias(row)))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,9 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A document of which the mix takes a part only, one per source at most, counts as taken.
     """
-    rows = numbered(docs)
-    taken = source_mixing.mix_sources(rows, key=ROW).where("taken > 0").select(ROW, F.ceil(F.col("taken") / F.col("size")).alias("times"))
-    return (rows.join(taken, ROW).withColumn("times", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    rows, row = numbered(docs)
+    times = unused_name(docs, "times")
+    taken = source_mixing.mix_sources(rows, key=row).where("taken > 0").select(row, F.ceil(F.col("taken") / F.col("size")).alias(times))
+    return (rows.join(taken, row).withColumn(times, F.explode(F.sequence(F.lit(1).cast("long"), times)))
             .select(docs.columns))
 
 
