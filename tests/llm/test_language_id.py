@@ -38,3 +38,14 @@ def test_held_out_accuracy(spark, sf01):
     found = queries.languages(spark, sf01).join(queries.documents(spark, sf01).select("doc_id", "lang"), "doc_id")
     held_out = found.where("held_out and lang is not null")
     assert held_out.where("lang_pred = lang").count() >= 0.98 * held_out.count() > 0
+
+
+def test_many_languages_share_a_bounded_matrix(corpus):
+    names = [f"l{i:03d}" for i in range(600)]
+    # Words made up so that each language has its own letters.
+    texts = [" ".join([chr(0x4E00 + 3 * i + k) * 2 for k in range(3)] * 3) for i in range(600)]
+    docs = corpus(texts, langs=names)
+    model = language_id.train(docs)
+    assert len(model.languages) == 600 and model.log_prob.size < language_id.MAX_MATRIX + 600 and model.merged_bits == 1
+    found, _ = language_id.classify(texts, model)
+    assert sum(a == b for a, b in zip(found, names, strict=True)) > 590

@@ -1,8 +1,8 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts n-grams per language on the cluster; the resulting matrix of log
-probabilities has a fixed number of rows (hash buckets) and one column per language
-and is broadcast. Scoring looks up and sums the matrix rows of a text's n-grams, many
+probabilities has a row per hash bucket and one column per language and is broadcast.
+With very many languages, neighbouring buckets are counted together, which bounds its size. Scoring looks up and sums the matrix rows of a text's n-grams, many
 texts at a time.
 """
 
@@ -23,7 +23,7 @@ ORDERS = 4
 BUCKET_BITS = 15
 #: Labelled texts per language that training reads; of a language with more, a hashed share of this expected size.
 TEXTS_PER_LANGUAGE = 5_000
-#: Largest matrix that is broadcast, in entries of 4 bytes.
+#: Largest matrix that is broadcast, in entries of 4 bytes; with more than 488 languages, buckets are merged to keep to it.
 MAX_MATRIX = 16_000_000
 SLICE_CHARS = 400_000
 
@@ -38,6 +38,11 @@ class LanguageModel:
     prior: np.ndarray
     log_prob: np.ndarray
 
+    @property
+    def merged_bits(self) -> int:
+        """How many of the last bits of a bucket's number the matrix leaves out."""
+        return BUCKET_BITS - (len(self.log_prob) - 1).bit_length() + 1
+
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
@@ -101,26 +106,28 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     """Learn from labelled texts; rows with a null text or language are left out.
 
     Of a language with more than ``texts_per_language`` texts, a share chosen by a hash
-    of ``key`` is read, about that many. Without any labelled text the model knows no
+    of ``key`` is read, about that many. Any number of languages can be learned. Without any labelled text the model knows no
     language and calls every text unknown.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
     texts = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).collect()}
     languages = tuple(sorted(texts))
-    if len(languages) << BUCKET_BITS > MAX_MATRIX:
-        raise ValueError(f"{len(languages)} languages make a matrix too large to broadcast")
+    merged = 0
+    while len(languages) << (BUCKET_BITS - merged) > MAX_MATRIX and merged < BUCKET_BITS:
+        merged += 1
     # One row per language, of which there are few, so no text is shuffled.
     sizes = rows.sparkSession.createDataFrame(list(texts.items()), "lang string, texts long")
     parts = 1 << 20
     read = rows.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("key"), F.lit(parts)) < F.lit(texts_per_language) / F.col("texts") * parts)
+    bucket = F.shiftright("bucket", merged).alias("bucket")
     counts = (read.select("lang", "text").mapInPandas(_count_ngrams, "lang string, bucket long, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    found = np.zeros(((1 << BUCKET_BITS) + 1, len(languages)))
+              .groupBy("lang", bucket).agg(F.sum("n").alias("n")))
+    found = np.zeros(((1 << (BUCKET_BITS - merged)) + 1, len(languages)))
     table = counts.toPandas()  # at most one row per bucket and language, bounded above
     found[table["bucket"].to_numpy(dtype=np.int64),
-          [languages.index(x) for x in table["lang"]]] = table["n"].to_numpy(dtype=float)
+          np.searchsorted(np.array(languages, dtype=object), table["lang"].to_numpy(dtype=object))] = table["n"].to_numpy(dtype=float)
     smoothed = found[:-1] + 0.5
     log_prob = np.zeros(found.shape, dtype=np.float32)
     log_prob[:-1] = np.log(smoothed / smoothed.sum(axis=0))
@@ -144,6 +151,7 @@ def classify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
             continue
         total = np.zeros((len(full), len(model.languages)))
         for bucket in _buckets(symbols, bounds):
+            bucket >>= model.merged_bits
             for k in range(len(model.languages)):
                 total[:, k] += np.add.reduceat(model.log_prob[bucket, k], bounds[full], dtype=float)
         total = total / ORDERS + model.prior
