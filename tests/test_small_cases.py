@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.ml import metrics
 from visitlens.operators import cleaning, encoding, geo, group_features as gf, profiling, splits, visitors
-from visitlens.sources.json_flatten import documented_records, flatten_sessions
+from visitlens.sources.json_flatten import array_items, documented_records, flatten_sessions
 
 
 def test_visitor_id_keeps_leading_zeros_and_absent_keys_are_null(spark):
@@ -26,6 +26,25 @@ def test_malformed_json_fails(spark):
         flatten_sessions(raw, parents=["totals"]).collect()
 
 
+def test_records_of_any_depth_become_columns(spark):
+    raw = spark.createDataFrame([("1", '{"a": {"b": {"c": "x", "d": {"e": true}}, "f": 2}}'), ("2", '{"a": {"b": {"g": [1, 2]}}}'),
+                                 ("3", None)], "fullVisitorId string, device string")
+    rows = {r["fullVisitorId"]: r.asDict() for r in flatten_sessions(raw, parents=["device"]).collect()}
+    assert rows["1"] == {"fullVisitorId": "1", "device_a_b_c": "x", "device_a_b_d_e": True, "device_a_b_g": None, "device_a_f": "2"}
+    assert rows["2"]["device_a_b_g"] == "[1,2]" and rows["2"]["device_a_b_c"] is None
+    assert set(rows["3"].values()) == {"3", None}
+
+
+def test_arrays_of_objects_become_child_tables(spark):
+    raw = spark.createDataFrame([("1", '{"cart": {"items": [{"sku": "p", "price": {"usd": 3}}, null, {"sku": "q"}]}}'),
+                                 ("2", '{"cart": {"items": []}}'), ("3", '{}'), ("4", None)], "fullVisitorId string, totals string")
+    items = array_items(raw, "totals", ["cart", "items"], ["fullVisitorId"])
+    assert items.columns == ["fullVisitorId", "item_no", "totals_cart_items_price_usd", "totals_cart_items_sku"]
+    assert sorted(map(tuple, items.collect())) == [("1", 0, "3", "p"), ("1", 1, None, None), ("1", 2, None, "q")]
+    with pytest.raises(ValueError, match="clash"):
+        array_items(raw.withColumn("totals_cart_items_sku", F.lit(1)), "totals", ["cart", "items"], ["totals_cart_items_sku"])
+
+
 def test_flattened_name_clash_is_rejected(spark):
     raw = spark.createDataFrame([("1", '{"hits": "4"}', "x")], "fullVisitorId string, totals string, totals_hits string")
     with pytest.raises(ValueError):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,32 +52,28 @@ def discovered_leaves(df: DataFrame, parents: Iterable[str] = JSON_COLUMNS) -> d
     return {p: leaves_of(p, s) for p, s in discover_records(df, parents).items()}
 
 
-def _order_keys(parent: str, names: list[str], documented) -> list[str]:
+def _order_keys(names: list[str], documented) -> list[str]:
     known = [k if isinstance(k, str) else k[0] for k in documented]
     first = [k for k in known if k in names]
     rest = sorted(n for n in names if n not in known)
     return first + rest
 
 
-def leaves_of(parent: str, record: StructType) -> list[Leaf]:
-    """Flattened leaves of a discovered record, documented keys first."""
-    documented = DOCUMENTED_KEYS.get(parent, ())
-    by_name = {f.name: f for f in record.fields}
+def leaves_of(parent: str, record: StructType, documented=None, path: tuple[str, ...] = ()) -> list[Leaf]:
+    """Flattened leaves of a discovered record of any depth, documented keys first.
+
+    ``path`` leads from the record column to ``record``, ``parent`` is the name of its columns so far.
+    """
+    documented = DOCUMENTED_KEYS.get(parent, ()) if documented is None else documented
+    types = {f.name: f.dataType for f in record.fields}
     out: list[Leaf] = []
-    for name in _order_keys(parent, list(by_name), documented):
-        field = by_name[name]
-        if isinstance(field.dataType, StructType):
-            nested_doc = next(
-                (k[1] for k in documented if isinstance(k, tuple) and k[0] == name), ()
-            )
-            sub = {f.name: f for f in field.dataType.fields}
-            for leaf in _order_keys(name, list(sub), nested_doc):
-                out.append(
-                    (f"{parent}_{name}_{leaf}", (name, leaf),
-                     isinstance(sub[leaf].dataType, BooleanType))
-                )
+    for name in _order_keys(list(types), documented):
+        column, here = f"{parent}_{name}", (*path, name)
+        if isinstance(types[name], StructType):
+            below = next((k[1] for k in documented if isinstance(k, tuple) and k[0] == name), ())
+            out += leaves_of(column, types[name], below, here)
         else:
-            out.append((f"{parent}_{name}", (name,), isinstance(field.dataType, BooleanType)))
+            out.append((column, here, isinstance(types[name], BooleanType)))
     return out
 
 
@@ -97,18 +94,15 @@ def _read_schema(leaves: list[Leaf]) -> StructType:
     """Parse schema for ``from_json``: leaves as text or boolean, nesting kept."""
     top: dict[str, object] = {}
     for _, path, is_bool in leaves:
-        leaf_type = BooleanType() if is_bool else StringType()
-        if len(path) == 1:
-            top[path[0]] = leaf_type
-        else:
-            top.setdefault(path[0], {})[path[1]] = leaf_type
-    fields = []
-    for name, t in top.items():
-        if isinstance(t, dict):
-            fields.append(StructField(name, StructType([StructField(k, v) for k, v in t.items()])))
-        else:
-            fields.append(StructField(name, t))
-    return StructType(fields)
+        record = top
+        for key in path[:-1]:
+            record = record.setdefault(key, {})
+        record[path[-1]] = BooleanType() if is_bool else StringType()
+
+    def struct(keys: dict[str, object]) -> StructType:
+        return StructType([StructField(k, struct(t) if isinstance(t, dict) else t) for k, t in keys.items()])
+
+    return struct(top)
 
 
 def flatten_sessions(
@@ -142,14 +136,26 @@ def flatten_sessions(
     for p in parents:
         for name, path, _ in records.get(p, []):
             names.append(name)
-            exprs.append(parsed_cols[p].getField(path[0]) if len(path) == 1
-                         else parsed_cols[p].getField(path[0]).getField(path[1]))
-            exprs[-1] = exprs[-1].alias(name)
+            exprs.append(reduce(Column.getField, path, parsed_cols[p]).alias(name))
     clashes = sorted({n for n in names if names.count(n) > 1})
     if clashes:
         raise ValueError(f"flattened column names clash: {clashes}")
     return df.select(*exprs)
 
 
+def array_items(df: DataFrame, parent: str, path: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """A child table with one row per object of an array inside a JSON record column.
+
+    ``path`` leads from the record to the array. Each row has the ``keys`` of its parent row,
+    its place ``item_no`` in the array from 0, and one column per key found in any object, named
+    ``parent_path_key``. A row without the array, or with an empty one, has no items; a null
+    item has null columns. A name that clashes with one of the keys is rejected.
+    """
+    column = "_".join((parent, *path))
+    record = F.from_json(F.col(parent), _read_schema([(column, tuple(path), False)]), {"mode": "FAILFAST"})
+    items = F.from_json(reduce(Column.getField, path, record), "array<string>", {"mode": "FAILFAST"})
+    return flatten_sessions(df.select(*keys, F.posexplode(items).alias("item_no", column)), parents=[column])
+
+
 def documented_records(parents: Iterable[str] = JSON_COLUMNS) -> dict[str, list[Leaf]]:
     return {p: documented_leaves(p) for p in parents}
