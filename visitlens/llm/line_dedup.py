@@ -24,6 +24,8 @@ from visitlens.llm.storage import stored
 THRESHOLD = 0.8
 #: Groups of words whose frequency is counted together; each takes one byte in every task.
 WORD_GROUPS = 1 << 16
+#: Lines whose ids are sent to every task to pick their texts, about 100 bytes each; beyond, all texts are shuffled.
+MAX_SENT_IDS = 500_000
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -67,7 +69,8 @@ def _word_sets(docs: DataFrame, threshold: float) -> DataFrame:
     return sets.select(
         F.struct("key", "line_no").alias("at"), F.xxhash64("ordered").alias("set_hash"), F.hash("ordered").alias("set_check"), "n",
         F.expr("aggregate(ordered, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))").alias("summary"),
-        F.slice("ordered", F.lit(1), prefix).alias("prefix"))
+        # Half as many bits find common words too; chance matches fail the checks that follow.
+        F.transform(F.slice("ordered", F.lit(1), prefix), lambda word: F.hash(word)).alias("prefix"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
@@ -84,9 +87,13 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataF
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The ``at`` of pairs whose words are similar enough."""
-    # Both joins read the same columns, so the lines are shuffled once for both.
+    """The ``at`` of pairs whose words are similar enough. Where few lines are in a pair, only their texts are shuffled."""
+    pairs = stored(pairs, "line-pairs")
     texts = _lines(docs).select(F.struct("key", "line_no").alias("place"), "line")
+    paired = stored(pairs.select(F.explode(F.array("at", "other")).alias("place")).distinct(), "paired-lines")
+    if paired.count() <= MAX_SENT_IDS:
+        texts = texts.join(F.broadcast(paired), "place", "left_semi")
+    # Both joins read the same columns, so the lines are shuffled once for both.
     both = (pairs.join(texts, F.col("at") == F.col("place")).select("at", "other", F.col("line").alias("mine"))
             .join(texts, F.col("other") == F.col("place")))
     mine, others = _words(F.col("mine")), _words(F.col("line"))
