@@ -58,6 +58,21 @@ def test_the_schedule_is_even_everywhere(spark):
         assert abs(part[0] - 600) < 10 and abs(part[1] - 300) < 10 and abs(part[2] - 100) < 10
 
 
+def test_the_mix_holds_the_texts_with_their_spaces(corpus):
+    texts = ["".join(f" {i}w{k}\n" for k in range(20 + i)) + "\t" for i in range(12)] + [None, " "]
+    docs = corpus(texts, sources=["a", "b"] * 7)
+    mix = source_mixing.mixed_texts(docs, block_words=16).orderBy("slot", "place").collect()
+    counts = {r["doc_id"]: r for r in source_mixing.mix_sources(docs, block_words=16).collect()}
+    words, passages = Counter(), defaultdict(list)
+    for r in mix:
+        assert r["text"] in texts[r["doc_id"]]
+        words[r["doc_id"]] += len(r["text"].split())
+        passages[r["doc_id"]].append(r["text"])
+    assert all(words[i] == r["taken"] for i, r in counts.items())
+    whole = [i for i, r in counts.items() if r["size"] and r["taken"] == r["size"]]
+    assert whole and all("".join(passages[i]) == texts[i] for i in whole)
+
+
 def test_an_empty_table_and_one_without_words(corpus):
     assert source_mixing.mix_sources(corpus([])).count() == 0
     assert [r["taken"] for r in source_mixing.mix_sources(corpus([None, " "])).collect()] == [0, 0]

@@ -4,7 +4,8 @@ Every source's documents are put in a hashed order and their words, end to end,
 blocks of equal size. Golden-ratio points, mapped through the sources' cumulative shares,
 say which source each slot of the mix draws from; the slots of a source take its blocks in
 order, and begin again after the last. So every stretch of the mix holds the sources in
-nearly the wanted shares, and a source is repeated only as a whole.
+nearly the wanted shares, and a source is repeated only as a whole. The mix itself is a table
+of passages: what each slot takes of each document, with the spaces as they were.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SLOTS = 1 << 16
 #: Cells that the unit interval is cut into to look up a point's source.
 CELLS = 1024
 GOLDEN = 0.6180339887498949
+#: A word with the spaces before it; a text's last word has those after it too.
+_SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++(?:[\x20\x09-\x0D]++\z)?"
 
 
 def word_count(text: str | Column) -> Column:
@@ -62,7 +65,7 @@ def _placed(sized: DataFrame, seed: int) -> DataFrame:
     groups = rows.groupBy("source_no", "group").agg(F.sum("size").alias("n"))
     before = groups.select("source_no", "group", (F.sum("n").over(
         Window.partitionBy("source_no").orderBy("group")) - F.col("n")).alias("before"))
-    inside = Window.partitionBy("source_no", "group").orderBy("order", "key", "size").rowsBetween(
+    inside = Window.partitionBy("source_no", "group").orderBy("order", "key", "size", "row").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (rows.withColumn("inside", F.sum("size").over(inside) - F.col("size")).join(before, ["source_no", "group"])
             .withColumn("first_word", F.col("before") + F.col("inside"))
@@ -107,33 +110,57 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
             .select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"), takes.alias("takes")))
 
 
+def _passages(texts: DataFrame, placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
+    """What each slot takes of each document: ``slot``, ``place`` (its first word's in the slot), ``row``, ``key`` and ``text``."""
+    last = F.col("first_word") + F.col("size") - 1
+    begin = F.greatest(F.col("first_word") - F.col("block") * block_words, F.lit(0))
+    end = F.least(F.col("first_word") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
+    pieces = (placed.where("size > 0")
+              .select("row", "source_no", "first_word", "size", F.explode(F.sequence(
+                  F.floor(F.col("first_word") / block_words), F.floor(last / block_words))).alias("block"))
+              .select("row", "source_no", "block", begin.alias("place"), end.alias("end"),
+                      (F.col("block") * block_words + begin - F.col("first_word") + 1).cast("int").alias("from")))
+    cuts = (slots.join(pieces, ["source_no", "block"]).where("takes > place")
+            .withColumn("n", (F.least("takes", "end") - F.col("place")).cast("int"))
+            .groupBy("row").agg(F.collect_list(F.struct("slot", "place", "from", "n")).alias("cuts")))
+    # Each text is cut into words once, before its passages get rows of their own.
+    words = texts.select("row", "key", "text").join(cuts, "row").select(
+        "row", "key", F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0)).alias("words"), "cuts")
+    return words.select("row", "key", "words", F.explode("cuts").alias("cut")).select(
+        "cut.slot", "cut.place", "row", "key", F.array_join(F.slice("words", F.col("cut.from"), F.col("cut.n")), "").alias("text"))
+
+
+def _mixed(docs: DataFrame, weights: Sequence[int], share: float, ceiling: float, block_words: int, seed: int, key: str, text: str,
+           source: str) -> tuple[DataFrame, DataFrame]:
+    """Every document's size and its source's target, and the stored passages of the mix."""
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(source).alias("source"),
+                               F.col(text).alias("text"), word_count(F.col(text)).alias("size")), "source-texts")
+    sized = texts.drop("text")
+    sources = stored(source_targets(sized, weights, share, ceiling), "source-targets")
+    placed = stored(_placed(sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
+                            .select("row", "key", "size", "source_no", "source_size", "target"), seed), "source-order")
+    return placed, stored(_passages(texts, placed, schedule(sources, block_words), block_words), "mixed-texts")
+
+
+def mixed_texts(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, ceiling: float = 2.0,
+                block_words: int = BLOCK_WORDS, seed: int = 0, key: str = "doc_id", text: str = "text",
+                source: str = "source") -> DataFrame:
+    """The mix: a row per passage, with the key of its document and its text; ``slot`` and ``place`` give the order."""
+    mix = _mixed(docs, weights, share, ceiling, block_words, seed, key, text, source)[1]
+    return mix.select("slot", "place", F.col("key").alias(key), F.col("text").alias(text))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, ceiling: float = 2.0,
                 block_words: int = BLOCK_WORDS, seed: int = 0, key: str = "doc_id", text: str = "text",
                 source: str = "source") -> DataFrame:
-    """How often the mix takes each document's words.
+    """Mix the sources' texts and count how many words of each document the mix holds.
 
     Returns one row per document: the key, ``size`` (words), ``source_size``, ``target``
     (its source's words in the mix) and ``taken`` (its own, repeats counted). A null source
     is a source of its own; a text without words has size 0 and is never taken. Of repeated
     rows each counts. The order within a source depends only on ``seed`` and the keys.
     """
-    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                               word_count(F.col(text)).alias("size")), "source-sizes")
-    sources = stored(source_targets(sized, weights, share, ceiling), "source-targets")
-    placed = stored(_placed(sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
-                            .select("key", "size", "source_no", "source_size", "target"), seed), "source-order")
-    last = F.col("first_word") + F.col("size") - 1
-    pieces = (placed.where("size > 0")
-              .select("source_no", "first_word", "size", F.explode(F.sequence(
-                  F.floor(F.col("first_word") / block_words), F.floor(last / block_words))).alias("block"))
-              .withColumn("begin", F.greatest(F.col("first_word") - F.col("block") * block_words, F.lit(0)))
-              .withColumn("end", F.least(F.col("first_word") + F.col("size") - F.col("block") * block_words,
-                                         F.lit(block_words))))
-    taken = (schedule(sources, block_words).join(pieces, ["source_no", "block"])
-             .groupBy("source_no", "first_word").agg(F.sum(F.greatest(
-                 F.least("takes", "end") - F.col("begin"), F.lit(0))).alias("taken")))
-    # Among documents with words, no two of a source start at the same one.
-    taken = taken.withColumn("counts", F.lit(True))
-    return (placed.withColumn("counts", F.col("size") > 0).join(taken, ["source_no", "first_word", "counts"], "left")
-            .select(F.col("key").alias(key), "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+    placed, mix = _mixed(docs, weights, share, ceiling, block_words, seed, key, text, source)
+    taken = mix.groupBy("row").agg(F.sum(word_count("text")).alias("taken"))
+    return placed.join(taken, "row", "left").select(
+        F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
