@@ -68,7 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """
     rows, row = numbered(docs)
     times = unused_name(docs, "times")
-    taken = source_mixing.mix_sources(rows, key=row).where("taken > 0").select(row, F.ceil(F.col("taken") / F.col("size")).alias(times))
+    taken = source_mixing.planned_words(rows, key=row).where("taken > 0").select(row, F.ceil(F.col("taken") / F.col("size")).alias(times))
     return (rows.join(taken, row).withColumn(times, F.explode(F.sequence(F.lit(1).cast("long"), times)))
             .select(docs.columns))
 

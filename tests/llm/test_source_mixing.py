@@ -63,6 +63,7 @@ def test_the_mix_holds_the_texts_with_their_spaces(corpus):
     docs = corpus(texts, sources=["a", "b"] * 7)
     mix = source_mixing.mixed_texts(docs, block_words=16).orderBy("slot", "place").collect()
     counts = {r["doc_id"]: r for r in source_mixing.mix_sources(docs, block_words=16).collect()}
+    assert sorted(counts.values()) == sorted(source_mixing.planned_words(docs, block_words=16).collect())
     words, passages = Counter(), defaultdict(list)
     for r in mix:
         assert r["text"] in texts[r["doc_id"]]

@@ -110,8 +110,8 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
             .select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"), takes.alias("takes")))
 
 
-def _passages(texts: DataFrame, placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
-    """What each slot takes of each document: ``slot``, ``place`` (its first word's in the slot), ``row``, ``key`` and ``text``."""
+def _cuts(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
+    """Which words each slot takes of each document: ``n`` of ``row`` from word ``from`` on, at ``place`` in the slot."""
     last = F.col("first_word") + F.col("size") - 1
     begin = F.greatest(F.col("first_word") - F.col("block") * block_words, F.lit(0))
     end = F.least(F.col("first_word") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
@@ -120,9 +120,13 @@ def _passages(texts: DataFrame, placed: DataFrame, slots: DataFrame, block_words
                   F.floor(F.col("first_word") / block_words), F.floor(last / block_words))).alias("block"))
               .select("row", "source_no", "block", begin.alias("place"), end.alias("end"),
                       (F.col("block") * block_words + begin - F.col("first_word") + 1).cast("int").alias("from")))
-    cuts = (slots.join(pieces, ["source_no", "block"]).where("takes > place")
-            .withColumn("n", (F.least("takes", "end") - F.col("place")).cast("int"))
-            .groupBy("row").agg(F.collect_list(F.struct("slot", "place", "from", "n")).alias("cuts")))
+    return slots.join(pieces, ["source_no", "block"]).where("takes > place").select(
+        "row", "slot", "place", "from", (F.least("takes", "end") - F.col("place")).cast("int").alias("n"))
+
+
+def _passages(texts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The text of every cut."""
+    cuts = cuts.groupBy("row").agg(F.collect_list(F.struct("slot", "place", "from", "n")).alias("cuts"))
     # Each text is cut into words once, before its passages get rows of their own.
     words = texts.select("row", "key", "text").join(cuts, "row").select(
         "row", "key", F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0)).alias("words"), "cuts")
@@ -130,16 +134,41 @@ def _passages(texts: DataFrame, placed: DataFrame, slots: DataFrame, block_words
         "cut.slot", "cut.place", "row", "key", F.array_join(F.slice("words", F.col("cut.from"), F.col("cut.n")), "").alias("text"))
 
 
-def _mixed(docs: DataFrame, weights: Sequence[int], share: float, ceiling: float, block_words: int, seed: int, key: str, text: str,
-           source: str) -> tuple[DataFrame, DataFrame]:
-    """Every document's size and its source's target, and the stored passages of the mix."""
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(source).alias("source"),
-                               F.col(text).alias("text"), word_count(F.col(text)).alias("size")), "source-texts")
-    sized = texts.drop("text")
+def _planned(rows: DataFrame, weights: Sequence[int], share: float, ceiling: float, block_words: int,
+             seed: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's size and its source's target, and the cuts that make up the mix."""
+    sized = rows.select("row", "key", "source", "size")
     sources = stored(source_targets(sized, weights, share, ceiling), "source-targets")
     placed = stored(_placed(sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
                             .select("row", "key", "size", "source_no", "source_size", "target"), seed), "source-order")
-    return placed, stored(_passages(texts, placed, schedule(sources, block_words), block_words), "mixed-texts")
+    return placed, _cuts(placed, schedule(sources, block_words), block_words)
+
+
+def _rows(docs: DataFrame, key: str, text: str, source: str) -> DataFrame:
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(source).alias("source"),
+                       F.col(text).alias("text"), word_count(F.col(text)).alias("size"))
+
+
+def _mixed(docs: DataFrame, weights: Sequence[int], share: float, ceiling: float, block_words: int, seed: int, key: str, text: str,
+           source: str) -> tuple[DataFrame, DataFrame]:
+    """Every document's size and its source's target, and the stored passages of the mix."""
+    texts = stored(_rows(docs, key, text, source), "source-texts", compression="zstd")
+    placed, cuts = _planned(texts, weights, share, ceiling, block_words, seed)
+    return placed, stored(_passages(texts, cuts), "mixed-texts", compression="zstd")
+
+
+def _with_taken(placed: DataFrame, taken: DataFrame, key: str) -> DataFrame:
+    return placed.join(taken, "row", "left").select(
+        F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def planned_words(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, ceiling: float = 2.0,
+                  block_words: int = BLOCK_WORDS, seed: int = 0, key: str = "doc_id", text: str = "text",
+                  source: str = "source") -> DataFrame:
+    """The rows of ``mix_sources`` from the plan of the mix, for callers that repeat whole documents and need no passages."""
+    rows = stored(_rows(docs, key, text, source).drop("text"), "source-sizes")
+    placed, cuts = _planned(rows, weights, share, ceiling, block_words, seed)
+    return _with_taken(placed, cuts.groupBy("row").agg(F.sum("n").alias("taken")), key)
 
 
 def mixed_texts(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, ceiling: float = 2.0,
@@ -161,6 +190,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
     rows each counts. The order within a source depends only on ``seed`` and the keys.
     """
     placed, mix = _mixed(docs, weights, share, ceiling, block_words, seed, key, text, source)
-    taken = mix.groupBy("row").agg(F.sum(word_count("text")).alias("taken"))
-    return placed.join(taken, "row", "left").select(
-        F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return _with_taken(placed, mix.groupBy("row").agg(F.sum(word_count("text")).alias("taken")), key)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlens.session import fresh_path
 
 
-def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, folder: str | None = None, compression: str = "snappy") -> DataFrame:
     """Write the rows once to a new folder, inside ``folder`` if given, and read them from there."""
     path = os.path.join(folder, f"{name}-{uuid.uuid4().hex[:12]}") if folder else fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
