@@ -1,8 +1,10 @@
+import os
 import random
 
 import pytest
 
 from visitlens.llm import line_dedup
+from visitlens.session import shared_root
 
 
 def expected(texts):
@@ -55,3 +57,27 @@ def test_repeated_rows_and_an_empty_table(corpus):
     rows = line_dedup.without_repeated_lines(docs.unionByName(docs)).collect()
     assert sorted(r["text"] for r in rows) == ["a b", "a b", "c", "c"]
     assert line_dedup.without_repeated_lines(corpus([])).count() == 0
+
+
+def test_working_tables_are_gone_once_the_repeated_lines_are_known(spark, corpus):
+    before = set(os.listdir(shared_root(spark)))
+    line_dedup.without_repeated_lines(corpus(["a b\na b", "c"]))
+    left = set(os.listdir(shared_root(spark))) - before
+    assert {name.rsplit("-", 1)[0] for name in left} <= {"repeated-lines", "lineage"}
+
+
+def test_a_set_that_stopped_looking_early_still_finds_its_match(corpus, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FIRST_MATCHES", 1)
+    monkeypatch.setattr(line_dedup, "_compared", _earliest_only(line_dedup._compared))
+    words = [f"w{i}" for i in range(20)]
+    other = " ".join([*words[:2], *(f"x{i}" for i in range(18))])
+    docs = corpus([other, " ".join(words), " ".join([*words[:19], "new"])])
+    assert [r["n_removed"] for r in sorted(line_dedup.without_repeated_lines(docs).collect())] == [0, 0, 1]
+
+
+def _earliest_only(compare):
+    """Offers the very first set in place of the right one, and says that the search stopped there."""
+    def compared(entries, threshold):
+        return compare(entries, threshold).assign(other_no=0, more=True)
+
+    return compared
