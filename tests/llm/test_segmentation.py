@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -86,3 +87,17 @@ def test_the_query_decodes_what_it_sampled(spark, corpus, tmp_path):
 
 def test_an_empty_table(corpus):
     assert segmentation.segmentations(corpus([]), FILE).count() == 0
+
+
+def test_memory_does_not_grow_with_the_number_of_texts_in_a_batch():
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["the", "of", "inwh", "tion", "and", "at"], k=500)) for _ in range(1200)]
+    segmentation.vocabulary(FILE)
+    tracemalloc.start()
+    try:
+        for _ in segmentation.sample(range(len(texts)), texts, FILE, 2):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80_000_000

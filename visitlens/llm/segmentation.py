@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from visitlens.llm.token_counts import BLANK, processor, splits_at_blanks
 from visitlens.llm.words import mix, ragged
 
-SLICE_CHARS = 2_500_000
+#: Characters handled at once; the working arrays take about 100 times as many bytes.
+SLICE_CHARS = 300_000
 #: Sets of segmentations less likely than e to this power are not told apart from impossible ones.
 LEAST = -200.0
 #: Vocabulary ids before the first real piece: controls, then one piece per byte value.
@@ -173,7 +174,7 @@ class LatticeTable:
     Starts anew beyond ``limit`` words, which bounds its memory to about 700 bytes a word.
     """
 
-    def __init__(self, vocab: Vocabulary, limit: int = 200_000) -> None:
+    def __init__(self, vocab: Vocabulary, limit: int = 120_000) -> None:
         self.vocab, self.limit = vocab, limit
         self._reset()
 
